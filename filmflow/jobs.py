@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmflow.functions.text import truncate_chars
-from filmflow.plans import calendar, genres, rankings, users
+from filmflow.plans import calendar, genres, logs, rankings, users
 from filmflow.session import new_output_dir
 from filmflow.sources import catalog, tables
 from filmflow.sources.delimited import write_delimited, write_lines
@@ -230,3 +230,35 @@ def ratings_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_movies_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return genres.best_movies_by_genre(*_rm(spark, base_dir))
+
+
+def parse_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logs.parse_access_log(tables.access_log(spark, base_dir))
+
+
+def url_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logs.url_request_counts(tables.access_log(spark, base_dir))
+
+
+def bad_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the rejected lines to a quarantine folder and return them."""
+    rejects = logs.bad_log_lines(tables.access_log(spark, base_dir))
+    quarantine = new_output_dir(spark, "access_log_quarantine")
+    rejects.write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def host_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logs.host_sessions(tables.access_log(spark, base_dir))
+
+
+def approx_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logs.approx_top_urls(tables.access_log(spark, base_dir))
+
+
+def approx_size_quantiles_per_url(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logs.approx_size_quantiles_per_url(tables.access_log(spark, base_dir))
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logs.approx_distinct_raters_per_movie(tables.ratings(spark, base_dir))

@@ -1,0 +1,60 @@
+"""Gap-based sessions of timestamped events per key, safe for very hot keys.
+
+A session is a maximal run of one key's events in time order where each event
+is at most ``gap`` seconds after the previous one.  A plain window over the
+key would put a hot key's whole history into one task, so the work is split
+by (key, time bucket):
+
+1. inside each bucket, the gap to the previous event comes from ``lag``;
+2. a per-bucket summary (first, last, last session start) is small - one row
+   per key and bucket - and a window over it carries the previous bucket's
+   last event and open session into the next bucket;
+3. each event takes the latest session start at or before it, and the
+   sessions are aggregated with partial aggregation.
+
+No step collects a key's events or pairs them up.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def sessionize(
+    events: DataFrame, key: str, time_col: str, gap_seconds: int = 1800, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Add ``session_start`` (a timestamp) to each event with a non-null key and time."""
+    ev = (
+        events.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+        .withColumn("_ts", F.unix_micros(F.col(time_col)))
+        .withColumn("_b", F.floor(F.col("_ts") / F.lit(bucket_seconds * 1_000_000)))
+    )
+    gap = gap_seconds * 1_000_000
+    in_bucket = Window.partitionBy(key, "_b").orderBy("_ts")
+    ev = ev.withColumn("_prev", F.lag("_ts").over(in_bucket))
+    inner_start = F.when(F.col("_prev").isNotNull() & (F.col("_ts") - F.col("_prev") > gap), F.col("_ts"))
+
+    buckets = ev.groupBy(key, "_b").agg(
+        F.min("_ts").alias("_first"), F.max("_ts").alias("_last"), F.max(inner_start).alias("_inner_start")
+    )
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_bucket)).withColumn(
+        "_opens", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap)
+    )
+    buckets = buckets.withColumn(
+        "_last_start", F.coalesce(F.col("_inner_start"), F.when(F.col("_opens"), F.col("_first")))
+    ).withColumn(
+        "_carry",
+        F.last("_last_start", ignorenulls=True).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    ev = ev.join(buckets.select(key, "_b", "_opens", "_carry"), [key, "_b"])
+    is_start = F.when(F.col("_prev").isNull(), F.col("_opens")).otherwise(F.col("_ts") - F.col("_prev") > gap)
+    ev = ev.withColumn("_start_here", F.when(is_start, F.col("_ts")))
+    # Equal times belong to one session: order a start before its peers.
+    ordered = Window.partitionBy(key, "_b").orderBy("_ts", F.col("_start_here").desc_nulls_last())
+    local = F.last("_start_here", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    start = F.coalesce(local, F.col("_carry"))
+    return ev.withColumn("session_start", F.timestamp_micros(start)).drop(
+        "_ts", "_b", "_prev", "_opens", "_carry", "_start_here"
+    )
