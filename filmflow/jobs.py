@@ -13,11 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmflow.functions.text import truncate_chars
-from filmflow.plans import calendar, genres, logs, rankings, users
+from pyspark.sql import types as T
+
+from filmflow import schemas
+from filmflow.operators import validate
+from filmflow.plans import calendar, genres, ingest, logs, rankings, stores, users
 from filmflow.session import new_output_dir
-from filmflow.sources import catalog, tables
+from filmflow.sources import catalog, layout, tables
 from filmflow.sources.delimited import write_delimited, write_lines
-from pyspark.sql import types as T
+from filmflow.sources.stores import DocumentCollection, KeyedTable
+
+RATING_ROWS = T.StructType(
+    [*schemas.RATINGS.fields, T.StructField("source_file", T.StringType()), T.StructField("ingest_ts", T.TimestampType())]
+)
+CATALOG_ROWS = T.StructType(
+    [
+        *schemas.MOVIES.fields,
+        T.StructField("release_day", T.DateType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("ingest_ts", T.TimestampType()),
+    ]
+)
 
 
 def _rm(spark: SparkSession, base_dir: str):
@@ -262,3 +278,92 @@ def approx_size_quantiles_per_url(spark: SparkSession, base_dir: str) -> DataFra
 
 def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.approx_distinct_raters_per_movie(tables.ratings(spark, base_dir))
+
+
+def _rating_loader(spark: SparkSession) -> ingest.LandingLoader:
+    root = new_output_dir(spark, "rating_ingest")
+    return ingest.LandingLoader(f"{root}/ratings", f"{root}/quarantine", f"{root}/manifest")
+
+
+def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate landed rating lines, quarantine rejects, append accepted rows, record the files."""
+    loader = _rating_loader(spark)
+    loader.load(tables.rating_feed(spark, base_dir), ingest.accepted_ratings, ingest.rating_rejects)
+    return loader.read(spark, RATING_ROWS)
+
+
+def rating_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.rating_rejects(tables.rating_feed(spark, base_dir))
+
+
+def ingest_movie_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode and validate landed catalog lines into a typed catalog table with a quarantine."""
+    root = new_output_dir(spark, "catalog_ingest")
+    loader = ingest.LandingLoader(f"{root}/movies", f"{root}/quarantine", f"{root}/manifest")
+    loader.load(tables.movie_lines(spark, base_dir), ingest.accepted_catalog, ingest.catalog_rejects)
+    return loader.read(spark, CATALOG_ROWS)
+
+
+def movie_catalog_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.catalog_rejects(tables.movie_lines(spark, base_dir))
+
+
+def upsert_movie_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge accepted catalog lines into a keyed movie table and read it back."""
+    store = KeyedTable(keys=("movie_id",), path=new_output_dir(spark, "movie_table"))
+    store.upsert(tables.movies(spark, base_dir), incoming_wins=True)
+    lines = validate.catalog_lines(tables.movie_lines(spark, base_dir)).filter(F.col("reason").isNull())
+    store.upsert(ingest.newest_catalog_lines(lines), incoming_wins=True)
+    return store.read(spark, schemas.MOVIES)
+
+
+def upsert_ratings_keyed(spark: SparkSession, base_dir: str, files: int = 8) -> DataFrame:
+    """Keyed ratings table from history plus accepted feed rows, clustered for key lookups."""
+    merged = ingest.upsert_ratings(tables.ratings(spark, base_dir), ingest.accepted_ratings(tables.rating_feed(spark, base_dir)))
+    store = KeyedTable(keys=("user_id", "movie_id"), path=new_output_dir(spark, "ratings_keyed"))
+    store.upsert(merged, ["rating_time", "rating"], cluster_files=files)
+    return store.read(spark, schemas.RATINGS)
+
+
+def cluster_ratings_for_lookup(spark: SparkSession, base_dir: str, files: int = 8) -> DataFrame:
+    path = new_output_dir(spark, "ratings_clustered")
+    layout.write_clustered(tables.ratings(spark, base_dir), path, ["user_id", "movie_id"], files)
+    return spark.read.schema(schemas.RATINGS).parquet(path)
+
+
+def ratings_for_user(spark: SparkSession, base_dir: str, user_id: int = 3, files: int = 8) -> DataFrame:
+    """All ratings of one user, read from the table clustered by user and movie."""
+    path = new_output_dir(spark, "ratings_clustered")
+    layout.write_clustered(tables.ratings(spark, base_dir), path, ["user_id", "movie_id"], files)
+    return layout.lookup(spark, path, schemas.RATINGS, user_id=user_id)
+
+
+def rankings_via_keyed_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_output_dir(spark, "keyed_store")
+    return stores.rankings_via_keyed_store(
+        *_rm(spark, base_dir),
+        KeyedTable(keys=("user_id", "movie_id"), path=f"{root}/ratings"),
+        KeyedTable(keys=("movie_id",), path=f"{root}/movies"),
+    )
+
+
+def rankings_via_document_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_output_dir(spark, "document_store")
+    return stores.rankings_via_document_store(
+        *_rm(spark, base_dir), DocumentCollection(path=f"{root}/ratings"), DocumentCollection(path=f"{root}/movies")
+    )
+
+
+def users_under_20_via_keyed_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = KeyedTable(keys=("user_id",), path=new_output_dir(spark, "keyed_users"))
+    return stores.users_under_20_via_keyed_store(tables.users(spark, base_dir), store)
+
+
+def users_under_20_via_document_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    collection = DocumentCollection(path=new_output_dir(spark, "user_documents"))
+    return stores.users_under_20_via_document_store(tables.users(spark, base_dir), collection)
+
+
+def occupation_counts_via_keyed_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = KeyedTable(keys=("user_id",), path=new_output_dir(spark, "keyed_users"), batch_size=5000)
+    return stores.occupation_counts_via_keyed_store(tables.users(spark, base_dir), store)
