@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from filmflow import schemas
 from filmflow.operators import validate
-from filmflow.plans import calendar, genres, ingest, logs, rankings, stores, users
+from filmflow.plans import calendar, genres, ingest, logs, rankings, recommend, stores, users
 from filmflow.session import new_output_dir
 from filmflow.sources import catalog, layout, tables
 from filmflow.sources.delimited import write_delimited, write_lines
@@ -367,3 +367,10 @@ def users_under_20_via_document_store(spark: SparkSession, base_dir: str) -> Dat
 def occupation_counts_via_keyed_store(spark: SparkSession, base_dir: str) -> DataFrame:
     store = KeyedTable(keys=("user_id",), path=new_output_dir(spark, "keyed_users"), batch_size=5000)
     return stores.occupation_counts_via_keyed_store(tables.users(spark, base_dir), store)
+
+
+def movie_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Fit ALS on the rating history and recommend ``k`` unseen catalog movies per user."""
+    ratings, movies = _rm(spark, base_dir)
+    model = recommend.fit(ratings)
+    return recommend.recommend(model, ratings, movies, k)
