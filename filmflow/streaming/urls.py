@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from filmflow.functions import weblog
 from filmflow.streaming.sinks import BatchSink, drain, state_partitions
+from filmflow.streaming.windows import IncrementalWindows, closed_second_counts
 
 COUNT_COLUMNS = ["window_start", "window_end", "url", "request_count"]
 TRENDING_SCHEMA = T.StructType(
@@ -112,3 +113,76 @@ def run_trending(events: DataFrame, output: str, checkpoint: str, **kw) -> None:
 
 def read_trending(spark, output: str) -> DataFrame:
     return BatchSink(output).read(spark, TRENDING_SCHEMA).drop("_batch")
+
+
+COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("request_count", T.LongType()),
+    ]
+)
+
+
+def start_windows_incremental(
+    events: DataFrame,
+    output: str,
+    checkpoint: str,
+    k: int | None = None,
+    size_seconds: int = 300,
+    time_col: str = "ingest_ts",
+    delay: str = "5 seconds",
+    state_partitions_n: int | None = None,
+):
+    """Sliding counts (or, with ``k``, the top ``k`` per window) with a one-second slide.
+
+    Per-second counts are Spark state; windows are built per micro-batch from
+    the closed seconds (see ``filmflow.streaming.windows``).  Output and
+    window state are written per batch id, so replays are idempotent.
+    """
+    spark = events.sparkSession
+    out = BatchSink(f"{output}")
+    windows = IncrementalWindows(f"{checkpoint}/window_state", size_seconds)
+    closed = closed_second_counts(
+        events, weblog.line_url(F.col("value")), F.col("value").isNotNull(), time_col, delay
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if out.is_committed(batch.sparkSession, batch_id):
+            return
+        batch.persist()
+        try:
+            done = windows.completed(batch, batch_id)
+            if done is None:
+                return
+            counts = done.select(
+                F.timestamp_seconds("window_start").alias("window_start"),
+                F.timestamp_seconds(F.col("window_start") + size_seconds).alias("window_end"),
+                F.col("key").alias("url"),
+                F.col("count").alias("request_count"),
+            )
+            out.write(top_urls(counts, k) if k else counts, batch_id)
+        finally:
+            batch.unpersist()
+
+    with state_partitions(spark, state_partitions_n):
+        return (
+            closed.writeStream.outputMode("append")
+            .foreachBatch(publish)
+            .option("checkpointLocation", f"{checkpoint}/query")
+            .trigger(availableNow=True)
+            .start()
+        )
+
+
+def run_trending_incremental(events: DataFrame, output: str, checkpoint: str, k: int = 10, **kw) -> None:
+    drain(start_windows_incremental(events, output, checkpoint, k=k, **kw))
+
+
+def run_sliding_counts_incremental(events: DataFrame, output: str, checkpoint: str, **kw) -> None:
+    drain(start_windows_incremental(events, output, checkpoint, k=None, **kw))
+
+
+def read_window_counts(spark, output: str) -> DataFrame:
+    return BatchSink(output).read(spark, COUNT_SCHEMA).drop("_batch")

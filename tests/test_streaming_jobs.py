@@ -105,3 +105,64 @@ def test_text_spool_relay_keeps_lines_exactly(spark, tmp_out):
     relay.archive_topic(spark, topic, f"{tmp_out}/archive", f"{tmp_out}/ck2")
     got = sorted(r.value for r in relay.read_archive(spark, f"{tmp_out}/archive").collect())
     assert got == ["line one\r", "line three", "line two"]
+
+
+def _brute_windows(events, size=300):
+    """Count per (window start, url) by direct enumeration of every window holding an event."""
+    from collections import Counter
+
+    counts = Counter()
+    for url, second in events:
+        for w in range(second - size + 1, second + 1):
+            counts[(w, url)] += 1
+    return counts
+
+
+def test_incremental_windows_match_brute_force_over_many_batches(spark, tmp_out):
+    import random
+
+    rng = random.Random(5)
+    spool = f"{tmp_out}/spool"
+    os.makedirs(spool)
+    events = []
+    second = 0
+    for _ in range(400):
+        second += rng.choice([0, 0, 1, 2, 5, 40, 400])
+        url = rng.choice(["/hot"] * 6 + ["/a", "/b", None])
+        events.append((url, second))
+    rows = [(_line(u) if u else "junk", "f", T0 + dt.timedelta(seconds=s)) for u, s in events]
+    chunks = [rows[i:i + 37] for i in range(0, len(rows), 37)]
+    out, ck = f"{tmp_out}/out", f"{tmp_out}/ck"
+    for i, chunk in enumerate(chunks):
+        _drop(spark, spool, chunk)
+        if i % 4 == 3:
+            urls.run_sliding_counts_incremental(sources.read_events(spark, spool, max_files_per_trigger=2), out, ck, state_partitions_n=2)
+    last = T0 + dt.timedelta(seconds=second)
+    sources.write_heartbeat(spark, spool, [last + dt.timedelta(seconds=400), last + dt.timedelta(seconds=410)])
+    urls.run_sliding_counts_incremental(sources.read_events(spark, spool, max_files_per_trigger=2), out, ck, state_partitions_n=2)
+    got = {
+        (int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() - T0.timestamp()), r.url): r.request_count
+        for r in urls.read_window_counts(spark, out).collect()
+    }
+    assert got == dict(_brute_windows(events))
+
+
+def test_incremental_trending_edges(spark, tmp_out):
+    spool = f"{tmp_out}/spool"
+    os.makedirs(spool)
+    rows = [
+        (_line("/a"), "f", T0),
+        (_line("/a"), "f", T0 + dt.timedelta(seconds=299)),
+        (_line("/a"), "f", T0 + dt.timedelta(seconds=300)),
+        ("junk", "f", T0 + dt.timedelta(seconds=10)),
+        ("junk", "f", T0 + dt.timedelta(seconds=20)),
+        ("junk", "f", T0 + dt.timedelta(seconds=30)),
+    ]
+    _drop(spark, spool, rows)
+    end = T0 + dt.timedelta(seconds=300)
+    sources.write_heartbeat(spark, spool, [end + dt.timedelta(seconds=400), end + dt.timedelta(seconds=410)])
+    urls.run_trending_incremental(sources.read_events(spark, spool), f"{tmp_out}/out", f"{tmp_out}/ck", k=10, state_partitions_n=2)
+    got = urls.read_trending(spark, f"{tmp_out}/out")
+    first = [(r["rank"], r.url, r.request_count) for r in got.filter(F.col("window_start") == T0).orderBy("rank").collect()]
+    assert first == [(1, None, 3), (2, "/a", 2)]
+    assert got.select("window_start").distinct().count() == 600  # starts -299 s .. 300 s
