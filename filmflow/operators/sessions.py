@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 
 def sessionize(
-    events: DataFrame, key: str, time_col: str, gap_seconds: int = 1800, bucket_seconds: int = 3600
+    events: DataFrame, key: str, time_col: str, gap_seconds: int = 1800, bucket_seconds: int = 900
 ) -> DataFrame:
     """Add ``session_start`` (a timestamp) to each event with a non-null key and time."""
     ev = (

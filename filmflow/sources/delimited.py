@@ -72,3 +72,27 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "erro
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """One text line per row from a string column, in the frame's partition order."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
+
+
+def land_raw_files(
+    spark: SparkSession,
+    dest: str,
+    ratings_path: str | None = None,
+    movies_path: str | None = None,
+    users_path: str | None = None,
+) -> dict[str, str]:
+    """Load the raw ratings, catalog and user files into typed Parquet tables under ``dest``.
+
+    Each file is read once with its fixed schema (lenient: unparseable fields
+    become null) and written as ``<dest>/<table>.parquet``, the layout every
+    report reads.  Returns the written paths by table name.
+    """
+    readers = {"ratings": (ratings_path, read_ratings), "movies": (movies_path, read_movies), "users": (users_path, read_users)}
+    written = {}
+    for name, (path, reader) in readers.items():
+        if path is None:
+            continue
+        target = f"{dest.rstrip('/')}/{name}.parquet"
+        reader(spark, path).write.parquet(target)
+        written[name] = target
+    return written

@@ -17,7 +17,7 @@ from filmflow.functions.numbers import exact_mean
 from filmflow.operators import validate
 from filmflow.plans.ingest import RATING_ROW
 from filmflow.schemas import RATINGS
-from filmflow.streaming.sinks import BatchSink, drain, state_partitions
+from filmflow.streaming.sinks import AVAILABLE_NOW, BatchSink, drain, state_partitions
 
 ACCEPTED_SCHEMA = T.StructType(
     [*RATINGS.fields, T.StructField("source_file", T.StringType()), T.StructField("ingest_ts", T.TimestampType())]
@@ -39,7 +39,7 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def start_rating_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str):
+def start_rating_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint: str, trigger: dict | None = None):
     """Validate each micro-batch; append accepted rows and rejects idempotently."""
     accepted_sink, reject_sink = BatchSink(table), BatchSink(quarantine)
 
@@ -58,7 +58,7 @@ def start_rating_ingest(feed: DataFrame, table: str, quarantine: str, checkpoint
     return (
         feed.writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -75,7 +75,7 @@ def read_rejects(spark: SparkSession, quarantine: str) -> DataFrame:
     return BatchSink(quarantine).read(spark, REJECT_SCHEMA).drop("_batch")
 
 
-def start_movie_counts(feed: DataFrame, output: str, checkpoint: str, state_partitions_n: int | None = None):
+def start_movie_counts(feed: DataFrame, output: str, checkpoint: str, state_partitions_n: int | None = None, trigger: dict | None = None):
     """Running count and sum per movie of accepted lines; each batch publishes the changed movies."""
     sink = BatchSink(output)
     accepted = validate.rating_lines(feed).filter(F.col("reason").isNull())
@@ -87,7 +87,7 @@ def start_movie_counts(feed: DataFrame, output: str, checkpoint: str, state_part
             counts.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: sink.write(batch, batch_id))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or AVAILABLE_NOW))
             .start()
         )
 

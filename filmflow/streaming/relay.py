@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmflow.streaming.sinks import drain
+from filmflow.streaming.sinks import AVAILABLE_NOW, drain
 
 TOPIC_SCHEMA = T.StructType(
     [T.StructField("value", T.StringType()), T.StructField("source_file", T.StringType())]
@@ -28,7 +28,7 @@ class Topic:
     servers: str | None = None
     folder: str | None = None
 
-    def publish(self, lines: DataFrame, checkpoint: str):
+    def publish(self, lines: DataFrame, checkpoint: str, trigger: dict | None = None):
         out = lines.filter(F.col("value").isNotNull()).select("value", "source_file")
         if self.servers:
             writer = (
@@ -39,7 +39,7 @@ class Topic:
             )
         else:
             writer = out.writeStream.format("parquet").option("path", f"{self.folder}/{self.name}")
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
 
     def consume(self, spark: SparkSession) -> DataFrame:
         if self.servers:
@@ -58,7 +58,7 @@ def publish_lines(lines: DataFrame, topic: Topic, checkpoint: str) -> None:
     drain(topic.publish(lines, checkpoint))
 
 
-def archive_topic(spark: SparkSession, topic: Topic, output: str, checkpoint: str) -> None:
+def archive_topic(spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Consume the topic from the beginning into text files."""
     query = (
         topic.consume(spark)
@@ -66,7 +66,7 @@ def archive_topic(spark: SparkSession, topic: Topic, output: str, checkpoint: st
         .option("lineSep", "\n")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     drain(query)

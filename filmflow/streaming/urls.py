@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmflow.functions import weblog
-from filmflow.streaming.sinks import BatchSink, drain, state_partitions
+from filmflow.streaming.sinks import AVAILABLE_NOW, BatchSink, drain, state_partitions
 from filmflow.streaming.windows import IncrementalWindows, closed_second_counts
 
 COUNT_COLUMNS = ["window_start", "window_end", "url", "request_count"]
@@ -67,7 +67,14 @@ def top_urls(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def start_sliding_counts(events: DataFrame, output: str, checkpoint: str, state_partitions_n: int | None = None, **kw):
+def start_sliding_counts(
+    events: DataFrame,
+    output: str,
+    checkpoint: str,
+    state_partitions_n: int | None = None,
+    trigger: dict | None = None,
+    **kw,
+):
     """Write closed-window counts to Parquet files (exactly once via the file sink's log)."""
     spark = events.sparkSession
     with state_partitions(spark, state_partitions_n):
@@ -77,13 +84,19 @@ def start_sliding_counts(events: DataFrame, output: str, checkpoint: str, state_
             .outputMode("append")
             .option("path", output)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or AVAILABLE_NOW))
             .start()
         )
 
 
 def start_trending(
-    events: DataFrame, output: str, checkpoint: str, k: int = 10, state_partitions_n: int | None = None, **kw
+    events: DataFrame,
+    output: str,
+    checkpoint: str,
+    k: int = 10,
+    state_partitions_n: int | None = None,
+    trigger: dict | None = None,
+    **kw,
 ):
     """Rank each closed window's URLs in the micro-batch that closes it; idempotent per batch."""
     spark = events.sparkSession
@@ -98,7 +111,7 @@ def start_trending(
             .writeStream.outputMode("append")
             .foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or AVAILABLE_NOW))
             .start()
         )
 
@@ -134,6 +147,7 @@ def start_windows_incremental(
     time_col: str = "ingest_ts",
     delay: str = "5 seconds",
     state_partitions_n: int | None = None,
+    trigger: dict | None = None,
 ):
     """Sliding counts (or, with ``k``, the top ``k`` per window) with a one-second slide.
 
@@ -171,7 +185,7 @@ def start_windows_incremental(
             closed.writeStream.outputMode("append")
             .foreachBatch(publish)
             .option("checkpointLocation", f"{checkpoint}/query")
-            .trigger(availableNow=True)
+            .trigger(**(trigger or AVAILABLE_NOW))
             .start()
         )
 
