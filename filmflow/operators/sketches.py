@@ -11,13 +11,19 @@ Greenwald-Khanna aggregates, which merge partially before the shuffle.
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-partition summary runs in Python workers; ship this module's code
+# with the task so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY = T.StructType(
     [
         T.StructField("key", T.StringType()),
