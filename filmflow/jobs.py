@@ -374,3 +374,11 @@ def movie_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     ratings, movies = _rm(spark, base_dir)
     model = recommend.fit(ratings)
     return recommend.recommend(model, ratings, movies, k)
+
+
+def genre_trend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return genres.genre_trend_by_year(*_rm(spark, base_dir))
+
+
+def error_share_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logs.error_share_per_hour(tables.access_log(spark, base_dir))

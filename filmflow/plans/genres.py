@@ -77,3 +77,32 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY genre ORDER BY avg_rating D
         AS rank FROM c)
 SELECT genre, rank, movie_id, movie_title, avg_rating, rating_count FROM r WHERE rank <= 10
 """
+
+
+def genre_trend_by_year(ratings: DataFrame, movies: DataFrame, genres: Sequence[str] | None = None) -> DataFrame:
+    """Number and exact mean of usable ratings per genre and UTC year of rating.
+
+    Ratings are reduced per (movie, year) before meeting the genre rows, so
+    the fan-out to a movie's genres happens on aggregates, not raw ratings.
+    Ratings with no time, or of movies without a catalog row or genre, are left out.
+    """
+    from filmflow.functions.dates import utc_year
+
+    per_movie_year = (
+        ratings.filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull() & F.col("rating_time").isNotNull())
+        .groupBy("movie_id", utc_year(F.col("rating_time")).alias("year"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    )
+    joined = per_movie_year.join(unpivot_genres(movies, genres), "movie_id")
+    return joined.groupBy("genre", "year").agg(
+        F.sum("_n").alias("rating_count"), exact_mean(F.sum("_s"), F.sum("_n")).alias("avg_rating")
+    )
+
+
+GENRE_TREND_BY_YEAR_SQL = f"""
+SELECT g.genre, CAST(year(make_timestamp(r.rating_time * 1000000)) AS INT) AS year, count(*) AS rating_count,
+       CAST(sum(r.rating) AS DOUBLE) / count(*) AS avg_rating
+FROM ratings r JOIN ({_UNPIVOT_SQL}) g USING (movie_id)
+WHERE r.movie_id IS NOT NULL AND r.rating IS NOT NULL AND r.rating_time IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ CASES = {
     "url_request_counts": logs.URL_REQUEST_COUNTS_SQL,
     "bad_log_lines": logs.BAD_LOG_LINES_SQL,
     "host_sessions": logs.HOST_SESSIONS_SQL,
+    "error_share_per_hour": logs.ERROR_SHARE_PER_HOUR_SQL,
 }
 
 
