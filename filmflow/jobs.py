@@ -280,15 +280,11 @@ def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> Data
     return logs.approx_distinct_raters_per_movie(tables.ratings(spark, base_dir))
 
 
-def _rating_loader(spark: SparkSession) -> ingest.LandingLoader:
-    root = new_output_dir(spark, "rating_ingest")
-    return ingest.LandingLoader(f"{root}/ratings", f"{root}/quarantine", f"{root}/manifest")
-
-
 def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate landed rating lines, quarantine rejects, append accepted rows, record the files."""
-    loader = _rating_loader(spark)
-    loader.load(tables.rating_feed(spark, base_dir), ingest.accepted_ratings, ingest.rating_rejects)
+    root = new_output_dir(spark, "rating_ingest")
+    loader = ingest.LandingLoader(f"{root}/ratings", f"{root}/manifest")
+    loader.load(tables.rating_feed(spark, base_dir), validate.rating_lines)
     return loader.read(spark, RATING_ROWS)
 
 
@@ -299,8 +295,8 @@ def rating_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_movie_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode and validate landed catalog lines into a typed catalog table with a quarantine."""
     root = new_output_dir(spark, "catalog_ingest")
-    loader = ingest.LandingLoader(f"{root}/movies", f"{root}/quarantine", f"{root}/manifest")
-    loader.load(tables.movie_lines(spark, base_dir), ingest.accepted_catalog, ingest.catalog_rejects)
+    loader = ingest.LandingLoader(f"{root}/movies", f"{root}/manifest")
+    loader.load(tables.movie_lines(spark, base_dir), validate.catalog_lines)
     return loader.read(spark, CATALOG_ROWS)
 
 

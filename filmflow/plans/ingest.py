@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filmflow.operators import validate
 from filmflow.operators.upsert import latest_per_key
@@ -49,11 +50,15 @@ def catalog_rejects(lines: DataFrame) -> DataFrame:
 
 
 class LandingLoader:
-    """Loads landed line files into ``<table>/load=<id>`` with a quarantine and a manifest."""
+    """Loads landed line files into ``<table>/load=<id>`` with a manifest of the files taken.
 
-    def __init__(self, table_path: str, quarantine_path: str, manifest_path: str):
+    Lines are validated once: each load is one write of all checked lines,
+    split into ``outcome=accepted`` and ``outcome=rejected`` folders, so the
+    quarantine costs no second pass over the landed data.
+    """
+
+    def __init__(self, table_path: str, manifest_path: str):
         self.table_path = table_path
-        self.quarantine_path = quarantine_path
         self.manifest_path = manifest_path
 
     def _manifest(self, spark: SparkSession) -> DataFrame | None:
@@ -61,30 +66,47 @@ class LandingLoader:
             return None
         return spark.read.schema("source_file string, load_id string").parquet(self.manifest_path)
 
-    def load(self, landed: DataFrame, accept, reject) -> str:
-        """Validate the not-yet-loaded files of ``landed`` and commit them as one load."""
+    def load(self, landed: DataFrame, check) -> str:
+        """Validate the not-yet-loaded files of ``landed`` with ``check`` and commit them as one load.
+
+        ``check`` returns the lines with their typed fields and a ``reason``
+        that is null for accepted lines.
+        """
         spark = landed.sparkSession
         manifest = self._manifest(spark)
         new_lines = landed if manifest is None else landed.join(manifest.select("source_file"), "source_file", "left_anti")
         load_id = uuid.uuid4().hex
-        accept(new_lines).write.parquet(f"{self.table_path}/load={load_id}")
-        reject(new_lines).write.parquet(f"{self.quarantine_path}/load={load_id}")
+        checked = check(new_lines).withColumn(
+            "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+        )
+        checked.write.partitionBy("outcome").parquet(f"{self.table_path}/load={load_id}")
         new_lines.select("source_file").distinct().withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(
             self.manifest_path
         )
         return load_id
 
-    def read(self, spark: SparkSession, schema, path: str | None = None) -> DataFrame:
-        """Rows of committed loads only."""
+    def _read(self, spark: SparkSession, schema, outcome: str) -> DataFrame:
+        if isinstance(schema, str):
+            schema = T.StructType.fromDDL(schema)
         manifest = self._manifest(spark)
-        root = path or self.table_path
-        if manifest is None or not fs.exists(spark, root):
+        if manifest is None or not fs.exists(spark, self.table_path):
             return spark.createDataFrame([], schema)
-        rows = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/load=*").withColumn(
-            "load_id", F.col("load")
+        rows = (
+            spark.read.schema(schema)
+            .option("basePath", self.table_path)
+            .parquet(f"{self.table_path}/load=*/outcome={outcome}")
+            .withColumn("load_id", F.col("load"))
         )
         committed = manifest.select("load_id").distinct()
-        return rows.join(committed, "load_id", "left_semi").drop("load_id", "load")
+        return rows.join(committed, "load_id", "left_semi").select(*schema.fieldNames())
+
+    def read(self, spark: SparkSession, schema) -> DataFrame:
+        """Accepted rows of committed loads only."""
+        return self._read(spark, schema, "accepted")
+
+    def read_rejects(self, spark: SparkSession, schema) -> DataFrame:
+        """Quarantined lines of committed loads, with their reason."""
+        return self._read(spark, schema, "rejected")
 
 
 def upsert_ratings(ratings: DataFrame, feed_rows: DataFrame) -> DataFrame:

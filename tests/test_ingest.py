@@ -56,13 +56,17 @@ def test_rerun_loads_no_file_twice(spark, tmp_out):
     base = data_dir("sf0.001")
     from filmflow.sources import tables
 
-    loader = ingest.LandingLoader(f"{tmp_out}/t", f"{tmp_out}/q", f"{tmp_out}/m")
+    from filmflow.operators import validate
+
+    loader = ingest.LandingLoader(f"{tmp_out}/t", f"{tmp_out}/m")
     feed = tables.rating_feed(spark, base)
-    loader.load(feed, ingest.accepted_ratings, ingest.rating_rejects)
+    loader.load(feed, validate.rating_lines)
     first = loader.read(spark, jobs.RATING_ROWS).count()
-    loader.load(feed, ingest.accepted_ratings, ingest.rating_rejects)
+    rejects = loader.read_rejects(spark, "value string, source_file string, ingest_ts timestamp, reason string")
+    loader.load(feed, validate.rating_lines)
     assert loader.read(spark, jobs.RATING_ROWS).count() == first
-    assert first + ingest.rating_rejects(feed).count() == feed.count()
+    assert first + rejects.count() == feed.count()
+    assert rejects.filter("reason IS NULL").count() == 0
 
 
 def _catalog_brute_force(base):
