@@ -9,14 +9,14 @@ and return the result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
-
-from filmflow.functions.text import truncate_chars
 from pyspark.sql import types as T
 
 from filmflow import schemas
+from filmflow.functions.text import truncate_chars
 from filmflow.operators import validate
+from filmflow.operators.genres import unpivot_genres as unpivot
+from filmflow.operators.stats import user_activity as activity
 from filmflow.plans import calendar, genres, ingest, logs, rankings, recommend, stores, users
 from filmflow.session import new_output_dir
 from filmflow.sources import catalog, layout, tables
@@ -37,6 +37,7 @@ CATALOG_ROWS = T.StructType(
 
 
 def _rm(spark: SparkSession, base_dir: str):
+    """The rating history and the catalog."""
     return tables.ratings(spark, base_dir), tables.movies(spark, base_dir)
 
 
@@ -156,8 +157,7 @@ def movie_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    from filmflow.operators.stats import user_activity as activity
-
+    """Ratings per user, published as a replaceable named view."""
     return catalog.create_view(spark, "user_activity", activity(tables.ratings(spark, base_dir)))
 
 
@@ -235,8 +235,6 @@ def movie_genres(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unpivot_genres(spark: SparkSession, base_dir: str) -> DataFrame:
-    from filmflow.operators.genres import unpivot_genres as unpivot
-
     return unpivot(tables.movies(spark, base_dir))
 
 

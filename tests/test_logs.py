@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from filmflow import jobs
 from filmflow.plans import logs

@@ -1,11 +1,9 @@
 import random
 
-import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from filmflow import jobs
-from filmflow.operators.ranking import top_k, with_global_rank
+from filmflow.operators.ranking import with_global_rank
 from filmflow.plans import genres, rankings, users
 from tests.conftest import data_dir
 
