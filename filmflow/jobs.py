@@ -322,14 +322,14 @@ def upsert_ratings_keyed(spark: SparkSession, base_dir: str, files: int = 8) ->
 def cluster_ratings_for_lookup(spark: SparkSession, base_dir: str, files: int = 8) -> DataFrame:
     path = new_output_dir(spark, "ratings_clustered")
     layout.write_clustered(tables.ratings(spark, base_dir), path, ["user_id", "movie_id"], files)
-    return spark.read.schema(schemas.RATINGS).parquet(path)
+    return layout.read_clustered(spark, path, schemas.RATINGS)
 
 
 def ratings_for_user(spark: SparkSession, base_dir: str, user_id: int = 3, files: int = 8) -> DataFrame:
     """All ratings of one user, read from the table clustered by user and movie."""
     path = new_output_dir(spark, "ratings_clustered")
     layout.write_clustered(tables.ratings(spark, base_dir), path, ["user_id", "movie_id"], files)
-    return layout.lookup(spark, path, schemas.RATINGS, user_id=user_id)
+    return layout.lookup(spark, path, schemas.RATINGS, "user_id", user_id)
 
 
 def rankings_via_keyed_store(spark: SparkSession, base_dir: str) -> DataFrame:

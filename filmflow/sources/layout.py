@@ -1,9 +1,14 @@
 """Tables laid out for key lookups.
 
-``write_clustered`` range-partitions rows by the lookup keys and sorts each
-file by them, so every file covers a narrow, non-overlapping key range.
-Parquet keeps min/max statistics per row group, and a lookup's pushed filter
-skips every row group - and so every file - whose range cannot hold the key.
+``write_clustered`` range-partitions rows by the lookup keys into a chosen
+number of files, sorts each file by the keys and writes file ``i`` into the
+folder ``key_range=i``.  A small index, ``_ranges`` (one row per file with
+the smallest and largest first key), sits beside the data.
+
+``lookup`` semi-joins the data with the index rows whose range can hold the
+key.  The index side is tiny, so Spark applies dynamic partition pruning and
+lists and opens only the matching ``key_range`` folders; inside them the
+pushed-down key filter skips row groups by their min/max statistics.
 """
 
 from __future__ import annotations
@@ -14,15 +19,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int) -> None:
-    """Write ``files`` Parquet files, each holding one sorted range of ``keys``."""
-    df.repartitionByRange(files, *keys).sortWithinPartitions(*keys).write.parquet(path)
+RANGE_COLUMN = "key_range"
+INDEX_FOLDER = "_ranges"
 
 
-def lookup(spark: SparkSession, path: str, schema: T.StructType, **key_values) -> DataFrame:
-    """Rows whose key columns equal the given values (pushed down to the Parquet scan)."""
-    df = spark.read.schema(schema).parquet(path)
-    for name, value in key_values.items():
-        df = df.filter(F.col(name) == F.lit(value))
-    return df
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int) -> None:
+    """Write ``files`` sorted, non-overlapping key ranges plus their range index."""
+    ranged = (
+        df.repartitionByRange(files, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(RANGE_COLUMN, F.spark_partition_id())
+    )
+    ranged.write.partitionBy(RANGE_COLUMN).parquet(path)
+    first = keys[0]
+    spark = df.sparkSession
+    data = spark.read.parquet(path)
+    data.groupBy(RANGE_COLUMN).agg(F.min(first).alias("low"), F.max(first).alias("high")).write.parquet(
+        f"{path}/{INDEX_FOLDER}"
+    )
+
+
+def read_clustered(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The whole table with its original columns."""
+    full = T.StructType([*schema.fields, T.StructField(RANGE_COLUMN, T.IntegerType())])
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+
+
+def lookup(spark: SparkSession, path: str, schema: T.StructType, key: str, value) -> DataFrame:
+    """Rows whose first clustering key ``key`` equals ``value``, reading only folders that can hold it."""
+    full = T.StructType([*schema.fields, T.StructField(RANGE_COLUMN, T.IntegerType())])
+    data = spark.read.schema(full).parquet(path)
+    ranges = spark.read.parquet(f"{path}/{INDEX_FOLDER}").filter(
+        (F.col("low") <= F.lit(value)) & (F.col("high") >= F.lit(value))
+    )
+    hits = data.filter(F.col(key) == F.lit(value)).join(ranges.select(RANGE_COLUMN), RANGE_COLUMN, "left_semi")
+    return hits.select(*schema.fieldNames())

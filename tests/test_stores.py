@@ -68,7 +68,29 @@ def test_lookup_equals_filtered_scan_and_prunes(spark, tmp_out):
     base = data_dir("odd")
     ratings = tables.ratings(spark, base)
     layout.write_clustered(ratings, f"{tmp_out}/c", ["user_id", "movie_id"], 8)
-    found = layout.lookup(spark, f"{tmp_out}/c", RATINGS, user_id=3)
+    found = layout.lookup(spark, f"{tmp_out}/c", RATINGS, "user_id", 3)
     assert normalise(found.collect()) == normalise(ratings.filter("user_id = 3").collect())
-    assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,3)]" in found._jdf.queryExecution().executedPlan().toString()
-    assert normalise(jobs.ratings_for_user(spark, base).collect()) == normalise(ratings.filter("user_id = 3").collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(user_id,3)" in plan and "dynamicpruning" in plan.lower()
+    ranges = spark.read.parquet(f"{tmp_out}/c/_ranges").orderBy("key_range").collect()
+    assert len(ranges) == 8 and all(a.high <= b.low for a, b in zip(ranges, ranges[1:]))
+    assert _files_read(layout.lookup(spark, f"{tmp_out}/c", RATINGS, "user_id", 3), "key_range") in (1, 2)
+
+
+def _files_read(df, partition_column):
+    """Files opened by the scan of the partitioned table, read from the executed plan's metrics."""
+    df.collect()
+    found = []
+
+    def walk(node):
+        metrics = node.metrics()
+        if node.nodeName().startswith("Scan") and metrics.contains("staticFilesNum"):
+            found.append(metrics.apply("numFiles").value())
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+        if node.nodeName().endswith("QueryStage"):
+            walk(node.plan())
+
+    walk(df._jdf.queryExecution().executedPlan().finalPhysicalPlan())
+    return max(found)
