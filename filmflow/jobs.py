@@ -135,6 +135,16 @@ def movie_release_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return rankings.movie_release_times(tables.movies(spark, base_dir))
 
 
+REPORTS_DB = "filmflow_reports"
+
+
+def _reports_db(spark: SparkSession) -> str:
+    """The database holding saved reports; created under the shared folder when missing."""
+    if not spark.catalog.databaseExists(REPORTS_DB):
+        catalog.create_database(spark, REPORTS_DB, new_output_dir(spark, REPORTS_DB))
+    return REPORTS_DB
+
+
 POPULARITY_EXPORT = T.StructType(
     [
         T.StructField("movie_id", T.LongType()),
@@ -145,11 +155,15 @@ POPULARITY_EXPORT = T.StructType(
 
 
 def movie_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the popularity view and append it to a tab-delimited export table."""
+    """Publish the popularity view and append it to a tab-delimited export table.
+
+    The export table is created under the shared folder the first time and
+    appended to on every run, as an ``INSERT INTO`` export is.
+    """
     ranked = catalog.create_view(spark, "movie_popularity", rankings.movie_popularity(*_rm(spark, base_dir)))
-    export = "movie_popularity_export"
-    spark.sql(f"DROP TABLE IF EXISTS {export}")
-    catalog.create_table(spark, export, POPULARITY_EXPORT, sep="\t", location=new_output_dir(spark, export))
+    export = f"{_reports_db(spark)}.movie_popularity_export"
+    if not spark.catalog.tableExists(export):
+        catalog.create_table(spark, export, POPULARITY_EXPORT, sep="\t", location=new_output_dir(spark, "movie_popularity_export"))
     catalog.append_table(
         ranked.select("movie_id", truncate_chars(F.col("movie_title"), 255).alias("title"), "rating_count"), export
     )
@@ -193,16 +207,6 @@ def users_per_occupation(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.users_per_occupation(tables.users(spark, base_dir))
 
 
-REPORTS_DB = "filmflow_reports"
-
-
-def _reports_db(spark: SparkSession) -> str:
-    """The database holding saved reports; created under the shared folder when missing."""
-    if not spark.catalog.databaseExists(REPORTS_DB):
-        catalog.create_database(spark, REPORTS_DB, new_output_dir(spark, REPORTS_DB))
-    return REPORTS_DB
-
-
 def ratings_by_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the calendar trend as a managed table (replacing any earlier one) and read it back."""
     table = f"{_reports_db(spark)}.ratings_by_calendar"
