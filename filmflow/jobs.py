@@ -380,3 +380,7 @@ def genre_trend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def error_share_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.error_share_per_hour(tables.access_log(spark, base_dir))
+
+
+def rating_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return calendar.rating_data_quality(tables.ratings(spark, base_dir))

@@ -105,3 +105,38 @@ WITH c AS (
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY rating_count DESC, movie_id) AS INT) AS rank FROM c)
 SELECT year, rank, r.movie_id, m.movie_title, rating_count FROM r LEFT JOIN movies m USING (movie_id) WHERE rank <= 10
 """
+
+
+def rating_data_quality(ratings: DataFrame) -> DataFrame:
+    """Health of the rating history per UTC year and month of rating time.
+
+    Per month: ``rows``; rows with a null ``movie_id`` or ``rating``; ratings
+    outside 1-5; and ``repeated_rows``, rows that exactly repeat an earlier row
+    (all four fields equal).  Rows with a null time form the null month.  The
+    first aggregation collapses exact repeats (partially, map-side), the
+    second rolls the distinct rows up by month, so no row is compared pairwise.
+    """
+    distinct_rows = ratings.groupBy("user_id", "movie_id", "rating", "rating_time").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    day = dates.utc_date(F.col("rating_time"))
+    copies = F.col("_copies")
+    return distinct_rows.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.sum(copies).alias("rows"),
+        F.sum(F.when(F.col("movie_id").isNull(), copies).otherwise(0)).alias("null_movie"),
+        F.sum(F.when(F.col("rating").isNull(), copies).otherwise(0)).alias("null_rating"),
+        F.sum(F.when(~F.col("rating").between(1, 5), copies).otherwise(0)).alias("out_of_range"),
+        F.sum(copies - 1).alias("repeated_rows"),
+    )
+
+
+RATING_DATA_QUALITY_SQL = f"""
+WITH d AS (SELECT user_id, movie_id, rating, rating_time, count(*) AS c FROM ratings GROUP BY ALL)
+SELECT CAST(year({_UTC_DAY_SQL}) AS INT) AS year, CAST(month({_UTC_DAY_SQL}) AS INT) AS month,
+       CAST(sum(c) AS BIGINT) AS rows,
+       CAST(sum(CASE WHEN movie_id IS NULL THEN c ELSE 0 END) AS BIGINT) AS null_movie,
+       CAST(sum(CASE WHEN rating IS NULL THEN c ELSE 0 END) AS BIGINT) AS null_rating,
+       CAST(sum(CASE WHEN rating NOT BETWEEN 1 AND 5 THEN c ELSE 0 END) AS BIGINT) AS out_of_range,
+       CAST(sum(c - 1) AS BIGINT) AS repeated_rows
+FROM d GROUP BY 1, 2
+"""
