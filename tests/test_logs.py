@@ -24,6 +24,7 @@ def test_matches_reference_sql(spark, name, scale):
 
 
 def test_parse_examples(spark):
+    # Made-up log lines: well formed, padded request, one-token request, cut short, junk, trailing \r.
     rows = [
         ('192.0.2.1 - - [01/Jan/2024:00:00:07 +0100] "GET /a?x=1 HTTP/1.1" 200 - "-" "ua"', "/a?x=1"),
         ('192.0.2.1 - - [01/Jan/2024:00:00:07 +0100] " GET /b" 200 5 "" ""', "/b"),

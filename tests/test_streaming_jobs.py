@@ -21,6 +21,7 @@ def _drop(spark, spool, rows, schema=schemas.ACCESS_LOG):
 
 
 def _line(url, when="01/Jan/2024:00:00:00 +0000", status_code=200):
+    """A made-up access log line (documentation address range) for the tests."""
     return f'192.0.2.1 - - [{when}] "GET {url} HTTP/1.1" {status_code} 5 "-" "ua"'
 
 
