@@ -12,7 +12,11 @@ by (key, time bucket):
 3. each event takes the latest session start at or before it, and the
    sessions are aggregated with partial aggregation.
 
-No step collects a key's events or pairs them up.
+No step collects a key's events or pairs them up.  With the default
+one-second buckets, a row-level window holds one key's events of one second
+(bounded by that key's request rate) and the carried summary holds one row
+per second in which the key was active (bounded by the time span), whatever
+the volume of data.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 
 def sessionize(
-    events: DataFrame, key: str, time_col: str, gap_seconds: int = 1800, bucket_seconds: int = 900
+    events: DataFrame, key: str, time_col: str, gap_seconds: int = 1800, bucket_seconds: int = 1
 ) -> DataFrame:
     """Add ``session_start`` (a timestamp) to each event with a non-null key and time."""
     ev = (

@@ -115,7 +115,7 @@ def test_approx_size_quantiles_bounds(spark, scale):
                 assert any(abs(rank - target) <= tol for rank in ranks)
 
 
-@pytest.mark.parametrize("bucket", [60, 7 * 86400])
+@pytest.mark.parametrize("bucket", [1, 60, 7 * 86400])
 def test_sessions_independent_of_bucket_size(spark, bucket):
     base = data_dir("odd")
     from filmflow.sources import tables
