@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmflow.operators.upsert import latest_per_key
+from filmflow.session import shared_dir
 
 
 def training_ratings(ratings: DataFrame) -> DataFrame:
@@ -29,7 +30,10 @@ def training_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 7):
+    """Fit ALS; its iterations checkpoint to the shared folder every 5 rounds to keep lineage short."""
+    shared_dir(ratings.sparkSession)
     als = ALS(
+        checkpointInterval=5,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
