@@ -90,8 +90,16 @@ class IncrementalWindows:
             else spark.createDataFrame([], SECONDS)
         )
         closed = closed.select("second", "key", "n")
-        horizon_prev = tail.agg(F.max("second")).first()[0]
-        horizon = closed.agg(F.max("second")).first()[0]
+        # Both horizons in one job: the previous state's and this batch's largest closed second.
+        marks = (
+            tail.select(F.lit("prev").alias("_src"), "second")
+            .unionByName(closed.select(F.lit("new").alias("_src"), "second"))
+            .groupBy("_src")
+            .agg(F.max("second").alias("_max"))
+            .collect()
+        )
+        found = {row["_src"]: row["_max"] for row in marks}
+        horizon_prev, horizon = found.get("prev"), found.get("new")
         if horizon is None or (horizon_prev is not None and horizon <= horizon_prev):
             return None
         seconds = tail.unionByName(closed)
