@@ -1,14 +1,20 @@
 """Most requested URLs over a sliding window of arrival time.
 
-Each event counts at its arrival time truncated to the second.  Counting is
-done in two chained stateful aggregations: first per (second, URL), then per
-(sliding window, URL) over those one-second counts.  A five-minute window
-sliding by one second copies each input 300 times; pre-aggregating per second
-makes that copy per URL and second rather than per request, whatever the
-traffic.  Windows are emitted once the watermark passes their end (append
-mode), so each is written once and never changes.  Unparseable lines count
-under a null URL.  Heartbeat events advance the watermark but are never
-counted.
+Each event counts at its arrival time truncated to the second; unparseable
+lines count under a null URL; heartbeat events (null ``value``) move the
+watermark but are never counted.  Two implementations are provided:
+
+* ``start_windows_incremental`` (used by the scheduled jobs): per-second
+  counts are Spark state, and each micro-batch turns the seconds that just
+  closed into the windows they complete (``filmflow.streaming.windows``).
+  Only a few minutes of per-second counts are ever held, and the work
+  follows the number of (window, URL) rows that hold requests.
+* ``sliding_url_counts`` / ``start_sliding_counts`` / ``start_trending``: the
+  purely declarative form, two chained stateful aggregations (per second,
+  then per sliding window) in append mode.  Exact, but every window row
+  passes through the state store, which dominates its cost on busy logs.
+
+Either way a window is emitted once, after the watermark has passed its end.
 """
 
 from __future__ import annotations
