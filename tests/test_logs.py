@@ -122,3 +122,14 @@ def test_sessions_independent_of_bucket_size(spark, bucket):
 
     df = logs.host_sessions(tables.access_log(spark, base), bucket_seconds=bucket)
     assert_matches_sql(df, base, logs.HOST_SESSIONS_SQL)
+
+
+def test_error_share_hours_ignore_session_time_zone(spark):
+    base = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = jobs.error_share_per_hour(spark, base).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert all(r.hour_start.minute == 0 for r in rows)
+    assert_matches_sql(jobs.error_share_per_hour(spark, base), base, logs.ERROR_SHARE_PER_HOUR_SQL)
