@@ -167,3 +167,24 @@ def test_incremental_trending_edges(spark, tmp_out):
     first = [(r["rank"], r.url, r.request_count) for r in got.filter(F.col("window_start") == T0).orderBy("rank").collect()]
     assert first == [(1, None, 3), (2, "/a", 2)]
     assert got.select("window_start").distinct().count() == 600  # starts -299 s .. 300 s
+
+
+def test_text_spool_tags_lines_with_file_and_arrival(spark, tmp_out):
+    spool = f"{tmp_out}/spool"
+    os.makedirs(spool)
+    with open(f"{spool}/a.log", "w") as f:
+        f.write("first\nsecond\n")
+    os.utime(f"{spool}/a.log", (1_700_000_000, 1_700_000_000))
+    query = (
+        sources.read_spool_text(spark, spool)
+        .writeStream.format("parquet")
+        .option("path", f"{tmp_out}/out")
+        .option("checkpointLocation", f"{tmp_out}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{tmp_out}/out").collect()
+    assert sorted(r.value for r in rows) == ["first", "second"]
+    assert all(r.source_file.endswith("/spool/a.log") for r in rows)
+    assert {r.ingest_ts.replace(tzinfo=dt.timezone.utc).timestamp() for r in rows} == {1_700_000_000}
