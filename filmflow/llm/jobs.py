@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmflow.llm import lines, mixing, quality, simhash, tokens, urls
+from filmflow.llm import lines, mixing, neighbours, quality, scoring, simhash, tokens, urls
 from filmflow.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -90,3 +90,13 @@ def mixed_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return urls.judge(table(spark, base_dir, "pages"), URL_RULES)
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.score(table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every 20th vector."""
+    vectors = table(spark, base_dir, "embeddings")
+    return neighbours.search(vectors, F.col("vec_id") % 20 == 0, k=20)
