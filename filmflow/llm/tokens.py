@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,9 @@ from tokenizers import Tokenizer
 
 from filmflow.llm.frames import frequent_threshold, saved
 
-MAX_FREQUENT = 1_000_000
+MAX_FREQUENT = 500_000
 # A task reports the words it has met so often; rarer ones never become frequent enough to matter.
-LEAST_REPORTED = 3
+LEAST_REPORTED = 2
 TALLY_WORDS = 500_000
 
 # Unicode white space, as the tokenizer's split pattern understands it.
@@ -73,7 +74,12 @@ def word_splitter(settings: dict) -> Callable[[str], list[str]]:
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
     found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    return [np.array(e.ids, dtype=_id_type(tokenizer)).tobytes() for e in found]
+
+
+def _id_type(tokenizer: Tokenizer) -> str:
+    """The smallest type that holds every id, for ids on their way through Spark."""
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def _tokenizer(text: str) -> Tokenizer:
@@ -135,10 +141,10 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "ids"])
 
     table = frequent.repartition(spark.sparkContext.defaultParallelism).mapInArrow(encode_rows, "word string, ids binary").toArrow()
-    known = spark.sparkContext.broadcast((table.column("word").to_pylist(), table.column("ids").to_pylist()))
+    known = spark.sparkContext.broadcast(table)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, frequent_words = word_splitter(settings), frozenset(known.value[0])
+        split, frequent_words = word_splitter(settings), frozenset(known.value.column("word").to_pylist())
         for batch in batches:
             ids, words = [], []
             for i, text in enumerate(batch.column(1)):
@@ -147,15 +153,16 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                 words += rare
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(words, pa.string())], ["id", "word"])
 
+    # A rare word returns to its documents as its 64-bit hash followed by its ids.
     id_type = texts.schema["id"].dataType.simpleString()
     rare = (
         texts.mapInArrow(rare_words, f"id {id_type}, word string")
         .repartition("word")
         .sortWithinPartitions("word")
         .mapInArrow(encode_rows, f"id {id_type}, word string, ids binary")
-        .groupBy("id")
-        .agg(F.collect_list("word").alias("words"), F.collect_list("ids").alias("word_ids"))
-        .withColumnRenamed("id", "of")
+        .select(F.col("id").alias("of"), F.concat(F.unhex(F.lpad(F.hex(F.xxhash64("word")), 16, "0")), "ids").alias("entry"))
+        .groupBy("of")
+        .agg(F.collect_list("entry").alias("rare"))
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,18 +172,21 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "packed"])
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, get = word_splitter(settings), dict(zip(*known.value)).get
+        split, id_dtype = word_splitter(settings), _id_type(_tokenizer(definition))
+        get = dict(zip(known.value.column("word").to_pylist(), known.value.column("ids").to_pylist())).get
         expander = zstandard.ZstdDecompressor()
         for batch in batches:
             out = []
-            for packed, words, ids in zip(*(batch.column(c) for c in ("packed", "words", "word_ids"))):
-                own = dict(zip(words.as_py() or (), ids.as_py() or ()))
-                out.append(b"".join([get(w) or own[w] for w in split(expander.decompress(packed.as_py()).decode())]))
+            for packed, entries in zip(batch.column("packed"), batch.column("rare")):
+                own = {e[:8]: e[8:] for e in entries.as_py() or ()}
+                words = split(expander.decompress(packed.as_py()).decode())
+                ids = b"".join([get(w) or own[xxhash.xxh64_digest(w.encode(), 42)] for w in words])
+                out.append(np.frombuffer(ids, id_dtype).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.binary())], ["id", "token_ids"])
 
     # Texts are compressed for the one shuffle that brings them to their rare words.
     packed = texts.mapInArrow(pack, f"id {id_type}, packed binary")
-    joined = packed.join(rare, F.col("id").eqNullSafe(F.col("of")), "left").select("id", "packed", "words", "word_ids")
+    joined = packed.join(rare, F.col("id").eqNullSafe(F.col("of")), "left").select("id", "packed", "rare")
     return joined.mapInArrow(join_ids, f"id {id_type}, token_ids binary").withColumnRenamed("id", id_col)
 
 
