@@ -27,16 +27,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, column: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Split a batch into runs of rows with at most ``max_bytes`` in a text or binary column (one row at least)."""
-    start, size = 0, 0
-    for i, n in enumerate(pa.compute.binary_length(batch.column(column)).to_pylist()):
-        if size + (n or 0) > max_bytes and i > start:
-            yield batch.slice(start, i - start)
-            start, size = i, 0
-        size += n or 0
-    if start < batch.num_rows:
-        yield batch.slice(start)
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few results at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def frequent_threshold(counts: DataFrame, n: str, most: int) -> int:

@@ -15,6 +15,7 @@ Decoding joins ids to the tokenizer's pieces, a table as small as its vocabulary
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from filmflow.llm.frames import frequent_threshold, saved
+from filmflow.llm.frames import frequent_threshold, parts, saved
 
 MAX_FREQUENT = 500_000
 # A task reports the words it has met so often; rarer ones never become frequent enough to matter.
@@ -83,6 +84,8 @@ def _id_type(tokenizer: Tokenizer) -> str:
 
 
 def _tokenizer(text: str) -> Tokenizer:
+    # Spark runs tasks in parallel already; threads within them would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(text)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -145,7 +148,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, frequent_words = word_splitter(settings), frozenset(known.value.column("word").to_pylist())
-        for batch in batches:
+        for batch in parts(batches):
             ids, words = [], []
             for i, text in enumerate(batch.column(1)):
                 rare = set(split(text.as_py())) - frequent_words
@@ -166,8 +169,8 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
+        compressor = zstandard.ZstdCompressor(level=3)
+        for batch in parts(batches):
             packed = [compressor.compress(t.as_py().encode()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "packed"])
 
@@ -175,7 +178,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         split, id_dtype = word_splitter(settings), _id_type(_tokenizer(definition))
         get = dict(zip(known.value.column("word").to_pylist(), known.value.column("ids").to_pylist())).get
         expander = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in parts(batches):
             out = []
             for packed, entries in zip(batch.column("packed"), batch.column("rare")):
                 own = {e[:8]: e[8:] for e in entries.as_py() or ()}
