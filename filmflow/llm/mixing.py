@@ -3,9 +3,9 @@
 Token counts are summed into cells, one for each combination of source, language and
 topic.  Iterative proportional fitting then scales the cells by one factor per source,
 per language and per topic until all three sets of shares meet their targets at once.
-The cells' factors, divided by the largest, are the probabilities with which
-their documents are sampled, so the sample has the target shares and no document is
-taken twice.
+What remains of a cell, as a share of its tokens, is the probability with which its
+documents are sampled.  No document is taken twice: a cell that falls short of its
+target is taken whole, and the others make up for it as far as the targets allow.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from filmflow.llm.frames import WORD_PATTERN
 
 OTHER = "other"
+# Share of all tokens that the sample should hold.
+KEEP_SHARE = 0.5
 MAX_ROUNDS = 1000
 TOLERANCE = 1e-9
 
@@ -39,24 +41,24 @@ def topic(text: Column, rules: Mapping[str, str], default: str) -> Column:
     return F.coalesce(found, F.lit(default))
 
 
-def rake(tokens: np.ndarray, shares: list[np.ndarray]) -> np.ndarray:
-    """Factors that scale the cells of ``tokens`` to the marginal ``shares``, one array for each axis.
+def rake(tokens: np.ndarray, shares: list[np.ndarray], keep: float) -> np.ndarray:
+    """The share to keep of each cell of ``tokens``, so that ``keep`` of all is left with the marginal ``shares``.
 
-    Shares of categories without tokens go to the others.  When empty cells make
-    the targets contradict each other, the factors of the last round are returned.
+    There is one array of shares for each axis.  Shares of categories without tokens
+    go to the others.  Targets that the supply cannot meet are approached as far as
+    whole cells go.
     """
-    fitted = tokens / max(tokens.sum(), 1)
     marginals = [tuple(a for a in range(tokens.ndim) if a != axis) for axis in range(tokens.ndim)]
     present = [np.where(tokens.sum(axis=rest) > 0, share, 0) for share, rest in zip(shares, marginals)]
-    present = [np.divide(p, p.sum(), out=np.zeros_like(p), where=p.sum() > 0) for p in present]
+    wanted = [np.divide(p, p.sum(), out=np.zeros_like(p), where=p.sum() > 0) * keep * tokens.sum() for p in present]
+    fitted = tokens * keep
     for _ in range(MAX_ROUNDS):
-        off = 0.0
+        before = fitted
         for axis, rest in enumerate(marginals):
             now = fitted.sum(axis=rest)
-            off = max(off, np.abs(now - present[axis]).max())
-            step = np.divide(present[axis], now, out=np.zeros_like(now), where=now > 0)
-            fitted = fitted * np.expand_dims(step, rest)
-        if off < TOLERANCE:
+            step = np.divide(wanted[axis], now, out=np.zeros_like(now), where=now > 0)
+            fitted = np.minimum(fitted * np.expand_dims(step, rest), tokens)
+        if np.abs(fitted - before).max() <= TOLERANCE * tokens.sum():
             break
     return np.divide(fitted, tokens, out=np.zeros_like(fitted), where=tokens > 0)
 
@@ -72,7 +74,7 @@ def _categories(targets: Targets) -> dict[str, dict[str, float]]:
     return full
 
 
-def sampling_probability(weighed: DataFrame, targets: Targets, tokens_col: str) -> Column:
+def sampling_probability(weighed: DataFrame, targets: Targets, tokens_col: str, keep: float) -> Column:
     """The probability of each row, from its cell; ``targets`` maps columns to the token shares of their values.
 
     Cells are as few as the combinations of named values, whatever the data, so
@@ -85,9 +87,8 @@ def sampling_probability(weighed: DataFrame, targets: Targets, tokens_col: str)
     tokens = np.zeros([len(n) for n in names])
     for *key, total in sums:
         tokens[tuple(n.index(k) for n, k in zip(names, key))] = total
-    factors = rake(tokens, [np.array(list(s.values())) for s in full.values()])
-    factors /= factors.max() or 1
-    entries = [(F.lit("\0".join(key)), F.lit(float(factors[at]))) for at, key in zip(np.ndindex(factors.shape), itertools.product(*names))]
+    kept = rake(tokens, [np.array(list(s.values())) for s in full.values()], keep)
+    entries = [(F.lit("\0".join(key)), F.lit(float(kept[at]))) for at, key in zip(np.ndindex(kept.shape), itertools.product(*names))]
     return F.element_at(F.create_map(*itertools.chain(*entries)), F.concat_ws("\0", *cell))
 
 
@@ -98,9 +99,10 @@ def sample(df: DataFrame, probability: Column, key: tuple[Column, ...], seed: in
 
 
 def mix(
-    docs: DataFrame, targets: Targets, topic_rules: Mapping[str, str], default_topic: str, text_col: str = "text", id_col: str = "doc_id", seed: int = 0
+    docs: DataFrame, targets: Targets, topic_rules: Mapping[str, str], default_topic: str, text_col: str = "text", id_col: str = "doc_id",
+    keep: float = KEEP_SHARE, seed: int = 0,
 ) -> DataFrame:
-    """Documents sampled to the target token shares, with ``topic``, ``n_tokens`` and ``probability`` added.
+    """About ``keep`` of the corpus, sampled to the target token shares, with ``topic``, ``n_tokens`` and ``probability`` added.
 
     ``targets`` gives shares for columns of ``docs`` and for ``topic``, which comes
     from the text.  Null and unnamed values share what a target leaves over; with a
@@ -109,6 +111,6 @@ def mix(
     taken or left together.  Existing columns of the added names are replaced.
     """
     labelled = docs.withColumns({"topic": topic(F.col(text_col), topic_rules, default_topic), "n_tokens": n_tokens(F.col(text_col))})
-    probability = sampling_probability(labelled, targets, "n_tokens")
+    probability = sampling_probability(labelled, targets, "n_tokens", keep)
     chosen = sample(labelled.withColumn("probability", probability), F.col("probability"), (F.col(id_col), F.col(text_col)), seed)
     return chosen

@@ -3,17 +3,27 @@ import pytest
 
 from filmflow.llm import mixing
 
+def n_words(column):
+    return mixing.n_tokens(mixing.F.col(column)).alias("n")
+
+
 TARGETS = {"source": {"a": 0.2, "b": 0.3}, "lang": {"en": 0.6}, "topic": {"law": 0.25}}
 
 
 def test_rake_meets_all_marginals():
     tokens = np.random.default_rng(0).uniform(1, 100, (3, 4, 2))
     shares = [np.array([0.5, 0.2, 0.3]), np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.9, 0.1])]
-    fitted = tokens * mixing.rake(tokens, shares)
+    fitted = tokens * mixing.rake(tokens, shares, 0.1) / (0.1 * tokens.sum())
     for axis, share in enumerate(shares):
         assert fitted.sum(axis=tuple({0, 1, 2} - {axis})) == pytest.approx(share, abs=1e-6)
 
 
+def test_short_supply_is_taken_whole_and_the_rest_keeps_its_size():
+    tokens = np.array([[1.0, 0.0], [500.0, 499.0]])
+    kept = mixing.rake(tokens, [np.array([0.5, 0.5]), np.array([0.5, 0.5])], 0.5)
+    assert kept[0, 0] == 1 and 0.2 < kept[1].min() <= kept[1].max() < 0.6
+
+
 def test_sample_has_the_target_shares(spark):
     docs = spark.range(60_000).selectExpr(
         "id as doc_id",
@@ -22,14 +32,14 @@ def test_sample_has_the_target_shares(spark):
         "concat('one two three', if(id % 7 = 0, ' licensed', ''), repeat(' more', int(id % 5))) as text",
         "'old' as n_tokens",
     )
-    out = mixing.mix(docs, TARGETS, {"law": "licen[cs]ed"}, "prose").cache()
+    out = mixing.mix(docs, TARGETS, {"law": "licen[cs]ed"}, "prose", keep=0.15).cache()
     assert out.columns == ["doc_id", "source", "lang", "text", "n_tokens", "topic", "probability"]
     rows = out.select("source", "lang", "topic", "n_tokens", "probability").collect()
     total = sum(r.n_tokens for r in rows)
     for column, shares in TARGETS.items():
         for value, share in shares.items():
             assert sum(r.n_tokens for r in rows if r[column] == value) / total == pytest.approx(share, abs=0.02)
-    assert max(r.probability for r in rows) == 1.0
+    assert total / docs.select(n_words("text")).agg({"n": "sum"}).first()[0] == pytest.approx(0.15, abs=0.01)
     assert out.select("doc_id").distinct().count() == len(rows)
 
 
