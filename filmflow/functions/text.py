@@ -41,6 +41,11 @@ def key_value_line(key: Column, value: Column) -> Column:
     return F.concat(json_quoted(key.cast("string")), F.lit("\t"), value)
 
 
+def one_field(s: Column, sep: str) -> Column:
+    """The text with separators and line breaks turned into spaces, so that it stays one field of a delimited line."""
+    return F.translate(s, f"{sep}\r\n", "   ")
+
+
 def truncate_chars(s: Column, n: int) -> Column:
     """First ``n`` characters (code points) of a text; shorter text and null unchanged."""
     return F.when(F.length(s) > n, F.substring(s, 1, n)).otherwise(s)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmflow import schemas
-from filmflow.functions.text import truncate_chars
+from filmflow.functions.text import one_field, truncate_chars
 from filmflow.operators import validate
 from filmflow.operators.genres import unpivot_genres as unpivot
 from filmflow.operators.stats import user_activity as activity
@@ -165,7 +165,7 @@ def movie_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     if not spark.catalog.tableExists(export):
         catalog.create_table(spark, export, POPULARITY_EXPORT, sep="\t", location=new_output_dir(spark, "movie_popularity_export"))
     catalog.append_table(
-        ranked.select("movie_id", truncate_chars(F.col("movie_title"), 255).alias("title"), "rating_count"), export
+        ranked.select("movie_id", truncate_chars(one_field(F.col("movie_title"), "\t"), 255).alias("title"), "rating_count"), export
     )
     return ranked
 
@@ -270,6 +270,10 @@ def host_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.host_sessions(tables.access_log(spark, base_dir))
 
 
+def url_status_share_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return logs.url_status_share_per_hour(tables.access_log(spark, base_dir))
+
+
 def approx_top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.approx_top_urls(tables.access_log(spark, base_dir))
 

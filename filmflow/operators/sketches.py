@@ -1,62 +1,15 @@
 """Approximate aggregates for tables too large to count exactly.
 
-``heavy_hitters`` is a mergeable Misra-Gries summary: each partition keeps at
-most ``counters`` keys (counts reduced by the (counters+1)-th largest count),
-so the shuffle carries ``counters`` rows per partition whatever the number of
-distinct keys.  Every estimate undercounts by at most ``N / (counters + 1)``.
-Distinct counts and quantiles use Spark's HyperLogLog++ and
-Greenwald-Khanna aggregates, which merge partially before the shuffle.
+All of them use Spark's own mergeable sketches (frequent items, HyperLogLog++ and
+Greenwald-Khanna quantiles), which are combined before the shuffle.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections import Counter
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The per-partition summary runs in Python workers; ship this module's code
-# with the task so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _reduce(counts: Counter, counters: int) -> Counter:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count, keep positives."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return Counter({k: c - cut for k, c in counts.items() if c > cut})
-
-
-def _partition_summary(column: str, counters: int):
-    def summarise(batches):
-        counts: Counter = Counter()
-        total = 0
-        for pdf in batches:
-            keys = pdf[column].astype(object).where(pdf[column].notna(), None)
-            total += len(keys)
-            counts.update(keys.tolist())
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        counts = _reduce(counts, counters)
-        rows = [(k, int(c), False) for k, c in counts.items()]
-        rows.append((None, total, True))
-        yield pd.DataFrame(rows, columns=["key", "cnt", "is_total"])
-
-    return summarise
 
 
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
@@ -68,18 +21,12 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
     """
     if not 0 < error < support / 2:
         raise ValueError("error must be positive and below half the support")
-    counters = int(math.ceil(2 / error))
-    summary = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summary(column, counters), _SUMMARY
-    )
-    estimates = summary.filter(~F.col("is_total")).groupBy("key").agg(F.sum("cnt").alias("estimate"))
-    total = summary.filter(F.col("is_total")).agg(F.sum("cnt").alias("_n")).withColumn("_one", F.lit(1))
-    # One-row total: joining on a constant key broadcasts a table of bounded size.
-    keyed = estimates.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    threshold = F.col("_n") * F.lit(support * 0.75)
-    return keyed.filter(F.col("estimate") >= threshold).select(
-        F.col("key").alias(column), F.col("estimate").alias("request_count")
-    )
+    share = support * 0.75
+    # The sketch is off by at most 3.5 / tracked of all rows; fewer than 1 / share keys can pass the threshold.
+    tracked, most = math.ceil(4 / error), math.ceil(1 / (share - error))
+    summary = df.agg(F.call_function("approx_top_k", column, F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("n"))
+    found = summary.select(F.explode("top").alias("t"), "n").filter(F.col("t.count") >= F.col("n") * share)
+    return found.select(F.col("t.item").alias(column), F.col("t.count").alias("request_count"))
 
 
 def approx_distinct(column: str, rsd: float = 0.01) -> Column:

@@ -15,7 +15,8 @@ from filmflow.functions.dates import parse_release_day
 from filmflow.functions.text import strip
 from filmflow.schemas import GENRE_FLAGS
 
-DIGITS = "^[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+DIGITS = r"^[0-9]+\z"
 
 RATING_FIELDS = ["user_id", "movie_id", "rating", "rating_time"]
 

@@ -91,12 +91,10 @@ class LandingLoader:
         manifest = self._manifest(spark)
         if manifest is None or not fs.exists(spark, self.table_path):
             return spark.createDataFrame([], schema)
-        rows = (
-            spark.read.schema(schema)
-            .option("basePath", self.table_path)
-            .parquet(f"{self.table_path}/load=*/outcome={outcome}")
-            .withColumn("load_id", F.col("load"))
-        )
+        # The folders are read as columns, so that a load without rows of this outcome is simply empty.
+        folders = [T.StructField("load", T.StringType()), T.StructField("outcome", T.StringType())]
+        rows = spark.read.schema(T.StructType([*schema.fields, *folders])).parquet(self.table_path)
+        rows = rows.filter(F.col("outcome") == outcome).withColumnRenamed("load", "load_id")
         committed = manifest.select("load_id").distinct()
         return rows.join(committed, "load_id", "left_semi").select(*schema.fieldNames())
 

@@ -3,10 +3,8 @@
 Training uses one rating per (user, movie) - the latest - restricted to valid
 values 1-5, so repeated and corrected ratings do not count twice.  For each
 user the model's highest-scoring movies that the user has not rated are
-returned.  Seen movies are removed with an anti-join; a user whose first
-candidates are mostly seen is asked again for a longer list, so every user
-gets ``k`` unseen movies whenever that many exist, without scoring every
-(user, movie) pair for everyone.
+returned.  Seen movies are removed with an anti-join from a list that is long enough
+for each user's history.
 """
 
 from __future__ import annotations
@@ -52,35 +50,29 @@ def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1
     return als.fit(data)
 
 
-def recommend(model, ratings: DataFrame, movies: DataFrame, k: int = 10, max_rounds: int = 6) -> DataFrame:
-    """``user_id, rank, movie_id, movie_title, score``: top ``k`` unseen catalog movies per user."""
+def recommend(model, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, movie_id, movie_title, score``: top ``k`` unseen catalog movies per user.
+
+    A user needs ``k`` candidates beyond those already seen.  Users are grouped by the
+    power of two above that number, so each is asked for once, deep enough to find ``k``
+    unseen movies whenever the model can score that many.
+    """
     seen = ratings.filter(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
     catalog = movies.select("movie_id", "movie_title")
-    users = training_ratings(ratings).select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    total_items = model.itemFactors.count()
-    results = None
-    pending = users
-    depth = k
-    for _ in range(max_rounds):
-        depth = min(depth, total_items)
-        recs = model.recommendForUserSubset(pending, depth).select(
-            F.col("user_id").cast("long").alias("user_id"), F.explode("recommendations").alias("r")
-        )
-        recs = recs.select("user_id", F.col("r.movie_id").cast("long").alias("movie_id"), F.col("r.rating").alias("score"))
-        unseen = recs.join(seen, ["user_id", "movie_id"], "left_anti").join(catalog, "movie_id")
-        ranked = unseen.withColumn(
-            "rank",
-            F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())),
-        ).filter(F.col("rank") <= k)
-        enough = ranked.groupBy("user_id").agg(F.max("rank").alias("_n"))
-        done = enough.filter(F.col("_n") >= k).select("user_id")
-        if depth >= total_items:
-            done = ranked.select("user_id").distinct()
-        batch = ranked.join(done, "user_id", "left_semi")
-        results = batch if results is None else results.unionByName(batch)
-        pending = pending.join(done.select(F.col("user_id").cast("int").alias("user_id")), "user_id", "left_anti")
-        pending = pending.cache()
-        if depth >= total_items or pending.isEmpty():
-            break
-        depth *= 4
-    return results.select("user_id", "rank", "movie_id", "movie_title", "score")
+    items = model.itemFactors.count()
+    uncatalogued = model.itemFactors.join(catalog, F.col("id") == F.col("movie_id"), "left_anti").count()
+    level = F.ceil(F.log2(F.count(F.lit(1)) + k)).cast("int").alias("level")
+    users = seen.groupBy(F.col("user_id").cast("int").alias("user_id")).agg(level)
+    levels = sorted(r["level"] for r in users.select("level").distinct().collect())
+    found = None
+    for n in levels:
+        recs = model.recommendForUserSubset(users.filter(F.col("level") == n).select("user_id"), min(2**n + uncatalogued, items))
+        found = recs if found is None else found.union(recs)
+    if found is None:
+        found = model.recommendForAllUsers(k).limit(0)
+    rows = found.select(F.col("user_id").cast("long").alias("user_id"), F.explode("recommendations").alias("r"))
+    rows = rows.select("user_id", F.col("r.movie_id").cast("long").alias("movie_id"), F.col("r.rating").alias("score"))
+    unseen = rows.join(seen, ["user_id", "movie_id"], "left_anti").join(catalog, "movie_id")
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
+    ranked = unseen.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "movie_id", "movie_title", "score")

@@ -26,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="filmflow-")
     sc.setCheckpointDir(local)
     spark.conf.set(CHECKPOINT_CONF, local)

@@ -32,7 +32,8 @@ def create_table(
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING csv "
-        f"OPTIONS (sep '{sep_literal}', quote '', header 'false'){where}"
+        f"OPTIONS (sep '{sep_literal}', quote '', header 'false', "
+        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'){where}"
     )
 
 
@@ -68,6 +69,12 @@ def create_sql_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     return spark.table(name)
 
 
+def create_saved_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """A replaceable view kept in the catalog, which later sessions can read; its query may use saved tables only."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {sql}")
+    return spark.table(name)
+
+
 def register_views(spark: SparkSession, frames: Mapping[str, DataFrame]) -> None:
     """Expose several DataFrames to ad hoc SQL under the given names."""
     for name, df in frames.items():

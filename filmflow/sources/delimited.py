@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmflow import schemas
-from filmflow.functions.text import split_whitespace, strip
+from filmflow.functions.text import one_field, split_whitespace, strip
 
 
 def read_ratings(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
@@ -65,8 +65,13 @@ def parse_lines(lines: DataFrame, sep: str, schema: T.StructType, column: str =
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
-    """Headerless delimited text, written in the frame's partition order."""
-    df.write.mode(mode).csv(path, sep=sep, quote="", escape="", header=False, nullValue="", emptyValue="")
+    """Headerless delimited text, written in the frame's partition order.
+
+    Text is written as it is, outer spaces and quotes included; only a separator or
+    line break inside a field becomes a space.  Null is an empty field.
+    """
+    fields = [F.coalesce(one_field(F.col(c).cast("string"), sep), F.lit("")) for c in df.columns]
+    df.select(F.concat_ws(sep, *fields).alias("value")).write.mode(mode).text(path)
 
 
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:

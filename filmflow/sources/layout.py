@@ -27,8 +27,9 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], files: int) -
     """Write ``files`` sorted, non-overlapping key ranges plus their range index."""
     ranged = (
         df.repartitionByRange(files, *keys)
-        .sortWithinPartitions(*keys)
         .withColumn(RANGE_COLUMN, F.spark_partition_id())
+        # With the folder column in front, the writer finds its order met and adds no sort that could undo this one.
+        .sortWithinPartitions(RANGE_COLUMN, *keys)
     )
     ranged.write.partitionBy(RANGE_COLUMN).parquet(path)
     first = keys[0]
