@@ -22,7 +22,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +39,8 @@ WIDE_SPACE = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE = r"\t-\r " + WIDE_SPACE
 _WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Anything but single spaces and line feeds between words, or the mark that plain splitting uses.
-_IRREGULAR = re.compile(rf"[{SPACE}][{SPACE}]|[\0\t\x0b-\r{WIDE_SPACE}]")
+# Searching for plain strings is many times faster than a pattern over every character.
+_IRREGULAR = ["  ", " \n", "\n ", "\n\n", *re.findall(rf"[\0\t\x0b-\r{WIDE_SPACE}]", "".join(map(chr, range(0x3001))))]
 
 
 def _check_supported(settings: dict) -> None:
@@ -60,7 +60,7 @@ def word_splitter(settings: dict) -> Callable[[str], list[str]]:
     cut = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
     def plain(text: str) -> list[str]:
-        if _IRREGULAR.search(text):
+        if any(s in text for s in _IRREGULAR):
             return _WORD.findall(text)
         return [w for w in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if w]
 
@@ -123,8 +123,17 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     settings = json.loads(definition)
     _check_supported(settings)
     settings = {"added_tokens": settings["added_tokens"]}
+    piece_of, id_dtype = pieces(tokenizer_file), np.dtype(_id_type(_tokenizer(definition)))
+    if not {bytes([b]) for b in range(256)} <= set(piece_of.values()):
+        raise ValueError("the vocabulary must hold every single byte")
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    id_type = docs.schema[id_col].dataType.simpleString()
+    # Rare words find their way back by the document's id; documents without one are told apart by their text.
+    texts = docs.select(
+        F.col(id_col).alias("id"),
+        F.coalesce(F.col(id_col), F.hash(text_col).cast(id_type)).alias("key"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+    )
 
     tallies = texts.select("text").mapInArrow(_count_words(settings), "word string, n long")
     counts = saved(tallies.groupBy("word").agg(F.sum("n").alias("n")), "frequent_words")
@@ -154,42 +163,45 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                 rare = set(split(text.as_py())) - frequent_words
                 ids += [i] * len(rare)
                 words += rare
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(words, pa.string())], ["id", "word"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(words, pa.string())], ["of", "word"])
 
-    # A rare word returns to its documents as its 64-bit hash followed by its ids.
-    id_type = texts.schema["id"].dataType.simpleString()
+    # A rare word returns to its documents as its ids alone, since they spell it.
     rare = (
-        texts.mapInArrow(rare_words, f"id {id_type}, word string")
+        texts.select("key", "text")
+        .mapInArrow(rare_words, f"of {id_type}, word string")
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(encode_rows, f"id {id_type}, word string, ids binary")
-        .select(F.col("id").alias("of"), F.concat(F.unhex(F.lpad(F.hex(F.xxhash64("word")), 16, "0")), "ids").alias("entry"))
+        .mapInArrow(encode_rows, f"of {id_type}, word string, ids binary")
         .groupBy("of")
-        .agg(F.collect_list("entry").alias("rare"))
+        .agg(F.collect_list("ids").alias("rare"))
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=3)
+        compressor = zstandard.ZstdCompressor(level=5)
         for batch in parts(batches):
-            packed = [compressor.compress(t.as_py().encode()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "packed"])
+            packed = [compressor.compress(t.as_py().encode()) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(packed, pa.binary())], ["id", "key", "packed"])
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, id_dtype = word_splitter(settings), _id_type(_tokenizer(definition))
+        split = word_splitter(settings)
         get = dict(zip(known.value.column("word").to_pylist(), known.value.column("ids").to_pylist())).get
         expander = zstandard.ZstdDecompressor()
+
+        def spelled(ids: bytes) -> str:
+            return b"".join([piece_of[i] for i in memoryview(ids).cast(id_dtype.char)]).decode()
+
         for batch in parts(batches):
             out = []
             for packed, entries in zip(batch.column("packed"), batch.column("rare")):
-                own = {e[:8]: e[8:] for e in entries.as_py() or ()}
+                own = {spelled(e): e for e in entries.as_py() or ()}
                 words = split(expander.decompress(packed.as_py()).decode())
-                ids = b"".join([get(w) or own[xxhash.xxh64_digest(w.encode(), 42)] for w in words])
+                ids = b"".join([get(w) or own[w] for w in words])
                 out.append(np.frombuffer(ids, id_dtype).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.binary())], ["id", "token_ids"])
 
     # Texts are compressed for the one shuffle that brings them to their rare words.
-    packed = texts.mapInArrow(pack, f"id {id_type}, packed binary")
-    joined = packed.join(rare, F.col("id").eqNullSafe(F.col("of")), "left").select("id", "packed", "rare")
+    packed = texts.mapInArrow(pack, f"id {id_type}, key {id_type}, packed binary")
+    joined = packed.join(rare, F.col("key") == F.col("of"), "left").select("id", "packed", "rare")
     return joined.mapInArrow(join_ids, f"id {id_type}, token_ids binary").withColumnRenamed("id", id_col)
 
 
@@ -213,15 +225,17 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "token_ids",
     already called ``text_col`` is replaced.
     """
     table = pieces(tokenizer_file)
-    known = encoded.sparkSession.sparkContext.broadcast([table.get(i) for i in range(max(table) + 1)])
+    known = encoded.sparkSession.sparkContext.broadcast(pa.array([table.get(i) for i in range(max(table) + 1)], pa.large_binary()))
+
+    def spelled(packed: bytes) -> str:
+        found = known.value.take(pa.array(np.frombuffer(packed, "<u4")))
+        if found.null_count:
+            raise ValueError("a token id is not in the vocabulary")
+        # The bytes of all pieces lie in one buffer, one after the other.
+        return str(found.buffers()[2] or b"", "utf-8", "replace")
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        get = known.value.__getitem__
-        packed = (v.as_py() for v in ids)
-        return pa.array(
-            [None if v is None else b"".join(map(get, np.frombuffer(v, "<u4").tolist())).decode("utf-8", "replace") for v in packed],
-            pa.string(),
-        )
+        return pa.array([None if v is None else spelled(v) for v in (x.as_py() for x in ids)], pa.string())
 
     return encoded.withColumn(text_col, text_of(F.col(ids_col)))
