@@ -17,7 +17,7 @@ from filmflow.functions.text import one_field, truncate_chars
 from filmflow.operators import validate
 from filmflow.operators.genres import unpivot_genres as unpivot
 from filmflow.operators.stats import user_activity as activity
-from filmflow.plans import calendar, genres, ingest, logs, rankings, recommend, stores, users
+from filmflow.plans import audience, calendar, genres, ingest, logs, rankings, recommend, stores, users
 from filmflow.session import new_output_dir
 from filmflow.sources import catalog, layout, tables
 from filmflow.sources.delimited import write_delimited, write_lines
@@ -388,3 +388,11 @@ def error_share_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return calendar.rating_data_quality(tables.ratings(spark, base_dir))
+
+
+def rater_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.rater_retention(tables.ratings(spark, base_dir))
+
+
+def genre_taste_by_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience.genre_taste_by_audience(*_rm(spark, base_dir), tables.users(spark, base_dir))
