@@ -7,13 +7,15 @@ encoded once, and its ids are joined back at each of the word's positions:
 * words frequent in the corpus form a table of at most ``MAX_FREQUENT`` rows,
   which every task holds and joins in memory;
 * the remaining words travel as (document, word) rows to be encoded and back to
-  their documents, so rare words cost a shuffle of themselves alone.
+  their documents, so rare words cost a shuffle of themselves alone;
+* the texts meet them as lists of word numbers, which take less room than the text.
 
 Decoding joins ids to the tokenizer's pieces, a table as small as its vocabulary.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
@@ -22,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,7 +140,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     tallies = texts.select("text").mapInArrow(_count_words(settings), "word string, n long")
     counts = saved(tallies.groupBy("word").agg(F.sum("n").alias("n")), "frequent_words")
-    frequent = counts.filter(F.col("n") >= frequent_threshold(counts, "n", MAX_FREQUENT)).select("word")
+    frequent = counts.filter(F.col("n") >= frequent_threshold(counts, "n", MAX_FREQUENT)).select("n", "word")
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ids to rows whose last column is a word; equal words that follow each other are encoded once."""
@@ -152,18 +155,24 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                 out.append(last_ids)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "ids"])
 
-    table = frequent.repartition(spark.sparkContext.defaultParallelism).mapInArrow(encode_rows, "word string, ids binary").toArrow()
-    known = spark.sparkContext.broadcast(table)
+    table = frequent.repartition(spark.sparkContext.defaultParallelism).mapInArrow(encode_rows, "n long, word string, ids binary").toArrow()
+    # The most frequent words get the smallest numbers, whose upper bytes compress to almost nothing.
+    known = spark.sparkContext.broadcast(table.sort_by([("n", "descending")]).drop_columns("n").combine_chunks())
+
+    def numbers_of(texts_words: list[list[str]]) -> tuple[pa.Array, pa.Array]:
+        """All words of some texts and their places in the table of frequent words, null for rare ones."""
+        # Arrow looks them up without a Python object for every frequent word.
+        words = pa.array(list(itertools.chain.from_iterable(texts_words)), pa.string())
+        return words, pc.index_in(words, value_set=known.value.column("word"))
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, frequent_words = word_splitter(settings), frozenset(known.value.column("word").to_pylist())
+        split = word_splitter(settings)
         for batch in parts(batches):
-            ids, words = [], []
-            for i, text in enumerate(batch.column(1)):
-                rare = set(split(text.as_py())) - frequent_words
-                ids += [i] * len(rare)
-                words += rare
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids, pa.int64())), pa.array(words, pa.string())], ["of", "word"])
+            found = [list(set(split(text.as_py()))) for text in batch.column(1)]
+            words, numbers = numbers_of(found)
+            rare = pc.is_null(numbers)
+            of = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])).filter(rare)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(of), words.filter(rare)], ["of", "word"])
 
     # A rare word returns to its documents as its ids alone, since they spell it.
     rare = (
@@ -177,31 +186,42 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=5)
+        """Texts as the numbers of their words; rare words share the number after the last and are spelled out in order."""
+        split, compress = word_splitter(settings), zstandard.ZstdCompressor().compress
         for batch in parts(batches):
-            packed = [compressor.compress(t.as_py().encode()) for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(packed, pa.binary())], ["id", "key", "packed"])
+            texts_words = [split(text.as_py()) for text in batch.column(2)]
+            places = numbers_of(texts_words)[1].fill_null(known.value.num_rows).to_numpy().astype("<u4")
+            numbers, spelling, start = [], [], 0
+            for words in texts_words:
+                found = places[start : start + len(words)]
+                start += len(words)
+                rare = [words[i] for i in np.flatnonzero(found == known.value.num_rows).tolist()]
+                # Bytes of equal weight stand together, as the upper ones are nearly all alike.
+                numbers.append(compress(found.view("u1").reshape(-1, 4).T.tobytes()))
+                spelling.append(compress(json.dumps(rare, ensure_ascii=False, separators=(",", ":")).encode()))
+            columns = [*batch.columns[:2], pa.array(numbers, pa.binary()), pa.array(spelling, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "numbers", "spelling"])
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = word_splitter(settings)
-        get = dict(zip(known.value.column("word").to_pylist(), known.value.column("ids").to_pylist())).get
-        expander = zstandard.ZstdDecompressor()
+        expand = zstandard.ZstdDecompressor().decompress
+        ids_at = pa.concat_arrays([*known.value.column("ids").chunks, pa.array([b""])])
 
         def spelled(ids: bytes) -> str:
             return b"".join([piece_of[i] for i in memoryview(ids).cast(id_dtype.char)]).decode()
 
         for batch in parts(batches):
             out = []
-            for packed, entries in zip(batch.column("packed"), batch.column("rare")):
-                own = {spelled(e): e for e in entries.as_py() or ()}
-                words = split(expander.decompress(packed.as_py()).decode())
-                ids = b"".join([get(w) or own[w] for w in words])
-                out.append(np.frombuffer(ids, id_dtype).astype("<u4").tobytes())
+            for numbers, spelling, entries in zip(*(batch.column(c) for c in ("numbers", "spelling", "rare"))):
+                ids_of = {spelled(e): e for e in entries.as_py() or ()}
+                at = np.frombuffer(expand(numbers.as_py()), "u1").reshape(4, -1).T.copy().view("<u4").ravel()
+                ids = ids_at.take(pa.array(at)).to_pylist()
+                for i, word in zip(np.flatnonzero(at == len(ids_at) - 1).tolist(), json.loads(expand(spelling.as_py()))):
+                    ids[i] = ids_of[word]
+                out.append(np.frombuffer(b"".join(ids), id_dtype).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.binary())], ["id", "token_ids"])
 
-    # Texts are compressed for the one shuffle that brings them to their rare words.
-    packed = texts.mapInArrow(pack, f"id {id_type}, key {id_type}, packed binary")
-    joined = packed.join(rare, F.col("key") == F.col("of"), "left").select("id", "packed", "rare")
+    packed = texts.mapInArrow(pack, f"id {id_type}, key {id_type}, numbers binary, spelling binary")
+    joined = packed.join(rare, F.col("key") == F.col("of"), "left").select("id", "numbers", "spelling", "rare")
     return joined.mapInArrow(join_ids, f"id {id_type}, token_ids binary").withColumnRenamed("id", id_col)
 
 

@@ -51,6 +51,11 @@ def test_empty_table(spark):
     assert tokens.decode(tokens.encode(docs, FILE), FILE).collect() == []
 
 
+def test_words_that_all_occur_once(spark):
+    docs = spark.createDataFrame([(1, "every word differs"), (2, "from any other")], "doc_id long, text string")
+    assert {r.text for r in tokens.decode(tokens.encode(docs, FILE), FILE).collect()} == {"every word differs", "from any other"}
+
+
 def test_null_ids_decode_to_null(spark):
     rows = spark.createDataFrame([(None,), (bytearray(struct.pack("<I", 50256)),)], "token_ids binary")
     assert {r.text for r in tokens.decode(rows, FILE).collect()} == {None, "<|endoftext|>"}
