@@ -35,7 +35,7 @@ from filmflow.llm.frames import frequent_threshold, parts, saved
 MAX_FREQUENT = 500_000
 # A task reports the words it has met so often; rarer ones never become frequent enough to matter.
 LEAST_REPORTED = 2
-TALLY_WORDS = 500_000
+TALLY_WORDS = 300_000
 
 # Unicode white space, as the tokenizer's split pattern understands it.
 WIDE_SPACE = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
