@@ -19,10 +19,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 LANGUAGES = ("en", "de", "fr", "es")
 SHINGLE_WORDS, MAX_BITS = 3, 2
 
-# Token shares of the mixed corpus; what a column's shares leave over goes to its other values.
+# Token shares of the mixed corpus; what a column's shares leave over goes to its other and
+# unknown values, which a column without a remainder would lose.
 TARGETS = {
     "source": {"src0": 0.25},
-    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    "lang": {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15},
     "topic": {"prose": 0.9, "table": 0.05},
 }
 TOPICS = {"licence": r"(?i)\blicen[cs]ed?\b|\bcopyright\b", "table": r" \| \S+ \| "}

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from filmflow.llm import mixing
+from filmflow.llm import jobs, mixing
 
 def n_words(column):
     return mixing.n_tokens(mixing.F.col(column)).alias("n")
@@ -52,3 +52,11 @@ def test_odd_rows(spark):
     assert mixing.mix(docs.limit(0), TARGETS, {"law": "licensed"}, "prose").collect() == []
     with pytest.raises(ValueError):
         mixing.mix(docs, {"lang": {"en": 0.8, "de": 0.4}}, {}, "prose")
+
+
+def test_other_and_unknown_languages_survive_the_corpus_targets(spark):
+    docs = spark.range(4000).selectExpr(
+        "id as doc_id", "'src1' as source", "case when id % 20 = 0 then 'it' when id % 20 > 1 then element_at(array('en', 'de', 'fr', 'es'), 1 + int(id % 4)) end as lang", "'some words' as text"
+    )
+    kept = {r.lang for r in mixing.mix(docs, jobs.TARGETS, jobs.TOPICS, jobs.DEFAULT_TOPIC).select("lang").distinct().collect()}
+    assert kept == {"en", "de", "fr", "es", "it", None}
