@@ -28,10 +28,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one that names the group."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
-    later = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one row of each group of near duplicates: the one with the smallest id, null ids last.
+
+    Ids may repeat or be null, so rows are told apart by a key that is written once.
+    """
+    keyed = saved(docs.select(*COLUMNS).withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
+    groups = simhash.near_duplicates(keyed, jobs.SHINGLE_WORDS, jobs.MAX_BITS, id_col="row_key")
+    members = groups.join(keyed.select("row_key", "doc_id"), "row_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

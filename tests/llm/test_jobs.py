@@ -23,3 +23,11 @@ def test_pipeline_keeps_the_columns_and_shrinks_the_corpus(spark):
         docs, rows = out, out.count()
     tokens = corpus_pipeline.encode_texts(spark, docs, FOLDER)
     assert tokens.count() == rows
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c")]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2])]
+    docs = spark.createDataFrame([(i, t, "en", "src0", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, FOLDER).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], 1), (texts[1], None), (texts[2], 7)]
