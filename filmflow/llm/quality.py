@@ -5,8 +5,10 @@ very short or repeat themselves; further rules reject texts whose symbols, capit
 or repeated lines exceed a cutoff.  Those cutoffs are chosen on labelled holdout
 documents, separately for each stratum (say, language): a cutoff qualifies only if an
 exact binomial test shows that it rejects at most a stated share of good texts.
-Every cutoff of every rule and stratum is tested, so the significance level is divided
-by the number of tests.  A stratum with too few labels to prove anything keeps its texts.
+The cutoffs of a rule are tested in a fixed order, from the loosest on, up to the first
+that fails; such a sequence needs no correction for its length, so the significance level
+is divided by the number of rules and strata only.  A stratum with too few labels to prove
+anything keeps its texts.
 """
 
 from __future__ import annotations
@@ -132,16 +134,17 @@ def choose_cutoffs(
     levels = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), passed(r).alias("passed")) for r in RULES]))
     counts = judged.filter(F.col("good").isNotNull()).select("stratum", "good", levels.alias("l"))
     tallies = {(r[0], r[1], r[2], r[3]): r[4] for r in counts.groupBy("stratum", "good", "l.rule", "l.passed").count().collect()}
-    level = significance / ((len(strata) + 1) * len(RULES) * len(CUTOFFS))
+    level = significance / ((len(strata) + 1) * len(RULES))
     chosen = []
     for stratum in (*strata, OTHER):
         for rule in RULES:
             good, bad = ([tallies.get((stratum, g, rule, i), 0) for i in range(len(CUTOFFS) + 1)] for g in (True, False))
             safe = []
-            for i, cutoff in enumerate(CUTOFFS):
+            for i, cutoff in reversed([*enumerate(CUTOFFS)]):
                 lost = sum(good[i + 1 :])
-                if at_most(lost, sum(good), max_false_rejection / len(RULES)) <= level:
-                    safe.append((sum(bad[i + 1 :]) - lost, cutoff))
+                if at_most(lost, sum(good), max_false_rejection / len(RULES)) > level:
+                    break
+                safe.append((sum(bad[i + 1 :]) - lost, cutoff))
             if safe and max(safe)[0] > 0:
                 chosen.append(Cutoff(stratum, rule, max(safe)[1]))
     return chosen

@@ -70,3 +70,10 @@ def test_too_few_labels_keep_everything_that_passes_the_base_rules(spark):
     ]
     none = spark.createDataFrame([], docs.schema)
     assert quality.judge(none, labels, ["en"]).collect() == [] == quality.keep_good(none, labels, ["en"]).collect()
+
+
+def test_two_thousand_good_labels_prove_a_cutoff(spark):
+    measured = "named_struct('n_words', 50L, 'word_chars', 100L, 'n_symbols', if(good, 0L, 10L), 'n_dup_lines', 0L, 'n_capitals', if(id < 100, 90L, 1L), 'n_lines', 1L) as m"
+    judged = spark.range(2300).selectExpr("id", "'en' as stratum", "id < 2000 as good").selectExpr("stratum", "good", measured)
+    (cutoff,) = quality.choose_cutoffs(judged, ["en", "de", "fr", "es"])
+    assert cutoff[:2] == ("en", "symbols") and cutoff.value < 0.1
