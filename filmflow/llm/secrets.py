@@ -1,7 +1,8 @@
 """Finding leaked credentials, with a random forest to remove false positives.
 
 Long strings with digits in them are candidates: keys and passwords, but also
-checksums, file paths and identifiers.  A forest trained on labelled findings tells
+checksums, file paths and identifiers.  So is whatever follows a credential name such as
+``password`` or ``api_key``, however short and of whatever characters.  A forest trained on labelled findings tells
 them apart by the candidate's length, its changes between kinds of characters, how
 much of it is made of dictionary words, the path it looks like and the one its
 document has, and the words beside it.  All of it runs as Spark expressions.
@@ -27,6 +28,20 @@ HASHED_WORDS = 128
 DICTIONARY_MIN_COUNT = 100
 
 _CANDIDATE = r"[A-Za-z0-9+/_=.-]{%d,}" % MIN_LENGTH
+# A credential name at the end of a word or identifier part, as in ``AWS_SECRET_ACCESS_KEY`` or ``apiKey``.
+_NAME = (
+    r"(?:(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|credential|token|(?:api|access|private)key)"
+    r"|(?<![A-Za-z])(?i:key|pass)|(?<=[a-z])(?:Key|Pass))(?i:s?)(?![A-Za-z])"
+)
+_NAME_END = r"""[\w.\[\]-]{0,64}[\\"')\]]{0,4}"""
+_SIGN = r"(?:=>|:=|[:=]{1,3})"
+# Quoted values are taken whole, others up to a separator.
+_VALUE = r"""(\\?"[^"]+"|'[^']+'|[^\s"'&,;]+)"""
+_IN_WORD = _NAME + _NAME_END + _SIGN + _VALUE
+# A line feed marks where the word ends whose value goes on, or where the value's word begins.
+_GOES_ON = _NAME + _NAME_END + _SIGN + r"""(\\?"[^"\n]*\n[^"]*"|'[^'\n]*\n[^']*')"""
+_NEXT_WORD = _NAME + _NAME_END + rf"(?: ?(?:{_SIGN}|is|was))?\n{_SIGN}?+(?!(?:is|was) ){_VALUE}"
+PHRASE_WORDS = 16  # a quoted value is followed over so many further words
 _NUMBERS = ["length", "changes", "digits", "coverage", "slashes", "dots"]
 
 
@@ -37,19 +52,41 @@ def dictionary(docs: DataFrame, text_col: str = "text", min_count: int = DICTION
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """Possible secrets: ``id``, ``position`` (word number), ``value``, ``near`` (the words beside it) and ``path``."""
-    words = F.col("words")
+    """Possible secrets: ``id``, ``position`` (word number), ``part`` (number within the word), ``value``, ``near`` (the words beside it) and ``path``."""
+    words, named = F.col("words"), F.col("named")
+
+    def values(x: Column) -> Column:
+        word, at = x["word"], x["at"]
+        long = F.filter(F.regexp_extract_all(word, F.lit(_CANDIDATE), F.lit(0)), lambda v: F.regexp_like(v, F.lit("[0-9]")))
+        rest = F.array_join(F.slice(words, at + 2, PHRASE_WORDS), " ")
+        before = F.concat_ws(" ", F.get(words, at - 2), F.get(words, at - 1))
+        after_name = F.concat(
+            F.regexp_extract_all(word, F.lit(_IN_WORD), F.lit(1)),
+            F.array(
+                F.regexp_extract(F.concat(word, F.lit("\n"), rest), _GOES_ON, 1),
+                F.regexp_extract(F.concat(before, F.lit("\n"), word, F.lit(" "), rest), _NEXT_WORD, 1),
+            ),
+        )
+        bare = F.transform(after_name, lambda v: F.translate(F.regexp_replace(v, r"""^[\\"']+|[\\"']+$""", ""), "\n", " "))
+        return F.when(x["follows"], F.concat(long, F.array_except(F.filter(bare, lambda v: v != ""), long))).otherwise(long)
 
     def described(x: Column) -> Column:
-        near = [F.regexp_replace(F.lower(F.get(words, x["at"] + d)), r"[^\p{L}=:]", "") for d in range(-NEIGHBOURS, NEIGHBOURS + 1) if d]
-        value = F.regexp_extract(x["word"], _CANDIDATE, 0)
-        return F.struct(x["at"].alias("position"), value.alias("value"), F.array_compact(F.array(*near)).alias("near"))
+        near = [F.get(words, x["at"] + d) for d in range(-NEIGHBOURS, NEIGHBOURS + 1) if d]
+        return F.struct(x["at"].alias("position"), x["word"].alias("word"), F.array_compact(F.array(*near)).alias("near"), values(x).alias("values"))
 
-    numbered = F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at")))
-    long = F.filter(numbered, lambda x: (F.octet_length(x["word"]) >= MIN_LENGTH) & F.regexp_like(x["word"], F.lit(_CANDIDATE)))
+    def follows(i: Column) -> Column:
+        return F.coalesce(F.get(named, i), F.lit(False)) | F.coalesce(F.get(named, i - 1), F.lit(False)) | F.coalesce(F.get(named, i - 2), F.lit(False))
+
+    numbered = F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"), follows(i).alias("follows")))
+    long = lambda x: (F.octet_length(x["word"]) >= MIN_LENGTH) & F.regexp_like(x["word"], F.lit(_CANDIDATE))
     rows = docs.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.regexp_extract_all(text_col, F.lit(WORD_PATTERN), F.lit(0)).alias("words"))
-    found = rows.select("id", "path", F.explode(F.transform(long, described)).alias("c")).select("id", "path", "c.*")
-    return found.filter(F.regexp_like("value", F.lit("[0-9]")))
+    rows = rows.withColumn("named", F.transform(words, lambda w: F.regexp_like(w, F.lit(_NAME))))
+    found = rows.select("id", "path", F.explode(F.transform(F.filter(numbered, lambda x: x["follows"] | long(x)), described)).alias("c")).select("id", "path", "c.*")
+    found = found.select("id", "path", "position", "word", "near", F.posexplode("values").alias("part", "value"))
+    # The rest of the value's own word may name it, as in JSON without spaces.
+    beside = F.concat("near", F.array(F.replace("word", "value", F.lit(""))))
+    near = F.transform(beside, lambda w: F.regexp_replace(F.lower(w), r"[^\p{L}=:]", ""))
+    return found.select("id", "path", "position", "part", "value", near.alias("near"))
 
 
 def _features(found: DataFrame, words: DataFrame) -> DataFrame:
@@ -75,7 +112,7 @@ def _features(found: DataFrame, words: DataFrame) -> DataFrame:
 def find_secrets(
     docs: DataFrame, labelled: DataFrame, words: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
-    """Every candidate with its verdict: ``id_col``, ``position``, ``value``, ``probability`` and ``is_secret``.
+    """Every candidate with its verdict: ``id_col``, ``position``, ``part``, ``value``, ``probability`` and ``is_secret``.
 
     ``labelled`` has ``id_col``, ``value`` and ``is_secret`` (boolean; null ones are
     ignored), ``words`` the dictionary.  Null and empty texts hold no candidates, repeated
@@ -86,13 +123,13 @@ def find_secrets(
     hashed_near = HashingTF(inputCol="near", outputCol="near_hashed", numFeatures=HASHED_WORDS)
     hashed_path = HashingTF(inputCol="path_parts", outputCol="path_hashed", numFeatures=HASHED_WORDS)
     together = VectorAssembler(inputCols=[*_NUMBERS, "near_hashed", "path_hashed"], outputCol="features")
-    rows = saved(found.select("id", "position", "value", "near", "path_parts", *_NUMBERS), "secret_candidates")
+    rows = saved(found.select("id", "position", "part", "value", "near", "path_parts", *_NUMBERS), "secret_candidates")
     rows = together.transform(hashed_path.transform(hashed_near.transform(rows)))
 
     labels = labelled.filter("is_secret is not null").groupBy(F.col(id_col).alias("id"), "value").agg(F.max("is_secret").cast("double").alias("label"))
-    training = rows.join(labels, ["id", "value"]).select("features", "label", "id", "position")
-    training = saved(training.orderBy(F.xxhash64("id", "position"), "id", "position").limit(MAX_LABELLED).select("features", "label"), "labelled_findings")
-    result = [F.col("id").alias(id_col), "position", "value"]
+    training = rows.join(labels, ["id", "value"]).select("features", "label", "id", "position", "part")
+    training = saved(training.orderBy(F.xxhash64("id", "position", "part"), "id", "position", "part").limit(MAX_LABELLED).select("features", "label"), "labelled_findings")
+    result = [F.col("id").alias(id_col), "position", "part", "value"]
     if training.select("label").distinct().count() < 2:
         return rows.select(*result, F.lit(None).cast("double").alias("probability"), F.lit(True).alias("is_secret"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(training)
