@@ -21,9 +21,26 @@ REJECT_FROM = 2
 STRICT, SOFT = REJECT_FROM, 1
 
 # Terms that mark adult, gambling, pharmacy and link-spam addresses.
-STRICT_TERMS = ("adult", "casino", "porn", "viagra", "xxx", "spam", "phishing", "free-bets", "cheap-pills", "ads-track")
+STRICT_TERMS = (
+    # adult
+    "adult", "bdsm", "blowjob", "camgirl", "camgirls", "camsex", "erotic", "erotica", "escort", "escorts", "fetish", "hardcore", "hentai", "hookup",
+    "milf", "milfs", "nsfw", "nude", "nudes", "orgy", "porn", "porno", "pornos", "pornstar", "sex", "sexcam", "sexcams", "sexo", "sexy", "striptease",
+    "swingers", "webcamsex", "xxx",
+    # gambling
+    "baccarat", "betting", "bingo", "blackjack", "bookmaker", "bookmakers", "casino", "casinos", "gambling", "jackpot", "jackpots", "poker", "roulette",
+    "slots", "sportsbook", "sportwetten", "togel",
+    # pharmacy
+    "ambien", "cialis", "kamagra", "levitra", "oxycontin", "phentermine", "sildenafil", "tadalafil", "tramadol", "valium", "viagra", "xanax",
+    # spam and fraud
+    "backlinks", "clickbait", "keygen", "malware", "phishing", "spam", "warez",
+)
 # Terms that are common on honest sites too.
-SOFT_TERMS = ("ads", "bets", "bonus", "cheap", "deals", "farm", "free", "pills", "promo", "track", "win")
+SOFT_TERMS = (
+    "ads", "affiliate", "amateur", "babes", "bet", "bets", "bonus", "cam", "cams", "cash", "cheap", "chat", "coupon", "coupons", "crack", "cracked",
+    "dating", "deal", "deals", "discount", "download", "drugs", "free", "girls", "hot", "loan", "loans", "lottery", "lotto", "meds", "money",
+    "naked", "odds", "offer", "offers", "payday", "pharmacy", "pills", "prescription", "prize", "promo", "replica", "seo", "singles", "slot", "spins",
+    "teen", "teens", "torrent", "traffic", "wager", "webcam", "win", "winner",
+)
 VOCABULARY = dict.fromkeys(SOFT_TERMS, SOFT) | dict.fromkeys(STRICT_TERMS, STRICT)
 
 _WORD_CHARACTERS = frozenset(string.ascii_lowercase + string.digits)

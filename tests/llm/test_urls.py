@@ -17,6 +17,10 @@ CASES = [
     ("http://x.net/adults/1casino", "x.net", "/adults/1casino", None, "allow"),
     ("http://x.net/a?next=http://casino.org/", "x.net", "/a", None, "block"),
     ("HTTP://X.NET/É\n/casino", "x.net", "/É\n/casino", None, "block"),
+    ("http://poker.example.net/", "poker.example.net", "/", None, "block"),
+    ("http://x.net/buy-cialis", "x.net", "/buy-cialis", None, "block"),
+    ("http://sex.example.net/1", "sex.example.net", "/1", None, "block"),
+    ("http://essex.example.net/pokers", "essex.example.net", "/pokers", None, "allow"),
     ("no address, casino", "", "", None, "block"),
     ("://", "", "", None, "allow"),
     ("", "", "", None, "allow"),
