@@ -14,6 +14,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,13 +32,14 @@ _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|title|head|body|ar
 _TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
 _LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
 class Record(NamedTuple):
-    """Headers by name, as written, and the block of a WARC record."""
+    """Headers by name, as written, and the block of a WARC record; a repeated header has the list of its values."""
 
-    headers: dict[str, str]
+    headers: dict[str, str | list[str]]
     block: bytes
 
 
@@ -46,9 +48,77 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _headers(lines: list[bytes]) -> dict[str, str]:
-    pairs = (line.decode("utf-8", "replace").partition(":") for line in lines if b":" in line)
-    return {name.strip(): value.strip() for name, _, value in pairs}
+def _headers(lines: list[bytes]) -> dict[str, str | list[str]]:
+    found: dict[str, list[str]] = {}
+    for line in lines:
+        name, colon, value = line.decode("utf-8", "replace").partition(":")
+        if colon:
+            found.setdefault(name.strip(), []).append(value.strip())
+    return {name: values if len(values) > 1 else values[0] for name, values in found.items()}
+
+
+def _values(headers: dict[str, str | list[str]], name: str) -> list[str]:
+    """All values of a header, whatever the case of its name."""
+    found = [v if isinstance(v, list) else [v] for k, v in headers.items() if k.lower() == name.lower()]
+    return [value for values in found for value in values]
+
+
+def header(headers: dict[str, str | list[str]], name: str, default: str | None = None) -> str | None:
+    """The first value of a header."""
+    return next(iter(_values(headers, name)), default)
+
+
+def _unchunk(body: bytes) -> bytes:
+    """The data of a chunked body, as far as it goes; a body that does not start with a chunk is returned as it is."""
+    chunks, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(chunks)
+        chunks.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(chunks) if chunks else body
+
+
+def _inflate(body: bytes, window_bits: int) -> bytes:
+    """Decompress all members, as far as they go."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(window_bits)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        body = member.unused_data
+    return b"".join(parts)
+
+
+def _undo(coding: str, body: bytes) -> bytes:
+    """Undo one transfer or content coding; data that are not so coded, as some crawlers store them, stay as they are."""
+    try:
+        if coding == "chunked":
+            return _unchunk(body)
+        if coding in ("gzip", "x-gzip"):
+            return _inflate(body, 31)
+        if coding == "deflate":
+            try:
+                return _inflate(body, 15)
+            except zlib.error:
+                return _inflate(body, -15)
+        if coding in ("br", "zstd"):
+            return pa.input_stream(pa.py_buffer(body), compression={"br": "brotli"}.get(coding, coding)).read()
+    except (zlib.error, OSError):
+        pass
+    return body
+
+
+def _undo_all(codings: list[str], body: bytes) -> bytes:
+    """Undo codings listed in the order in which they were applied."""
+    for coding in reversed(",".join(codings).lower().split(",")):
+        body = _undo(coding.strip(), body)
+    return body
 
 
 def parse_record(data: bytes) -> Record | None:
@@ -58,7 +128,7 @@ def parse_record(data: bytes) -> Record | None:
     if not end or not first.startswith(b"WARC/"):
         return None
     headers = _headers(lines)
-    length = headers.get("Content-Length", "")
+    length = header(headers, "Content-Length", "")
     return Record(headers, block[: int(length)] if length.isascii() and length.isdigit() else block)
 
 
@@ -84,20 +154,21 @@ def _decode(payload: bytes, content_type: str) -> str:
 
 def derive(response: Record) -> Iterator[tuple]:
     """The metadata and conversion records of one response, as rows of ``COLUMNS``."""
-    source_id = response.headers.get("WARC-Record-ID", "")
-    head, _, payload = response.block.partition(b"\r\n\r\n")
+    source_id = header(response.headers, "WARC-Record-ID", "")
+    head, _, body = response.block.partition(b"\r\n\r\n")
     status, *lines = head.split(b"\r\n")
     http = _headers(lines)
-    content_type = next((v for k, v in http.items() if k.lower() == "content-type"), "")
-    page = _decode(payload, content_type)
+    payload = _undo_all(_values(http, "Transfer-Encoding"), body)
+    page = _decode(_undo_all(_values(http, "Content-Encoding"), payload), header(http, "Content-Type", ""))
     title = _TITLE.search(page)
-    payload_digest = response.headers.get("WARC-Payload-Digest") or digest(payload)
+    payload_digest = header(response.headers, "WARC-Payload-Digest") or digest(payload)
     about = {
         "warc_headers": response.headers,
         "status": status.decode("latin-1"),
         "http_headers": http,
         "payload_digest": payload_digest,
-        "payload_digest_holds": payload_digest == digest(payload),
+        # Some crawlers take the digest before they undo the transfer coding.
+        "payload_digest_holds": payload_digest in (digest(payload), digest(body)),
         "title": " ".join(html.unescape(title[1]).split()) if title else None,
         "links": [html.unescape("".join(groups)) for groups in _LINK.findall(page)],
     }
@@ -109,7 +180,7 @@ def derive(response: Record) -> Iterator[tuple]:
         # The id follows from the source, so a repeated or retried run names the record alike.
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {kind}')}>"
         headers = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": source_id}
-        headers |= {k: response.headers[k] for k in KEPT_HEADERS if k in response.headers}
+        headers |= {k: v for k in KEPT_HEADERS if (v := header(response.headers, k)) is not None}
         headers |= {"WARC-Source-Payload-Digest": payload_digest, "WARC-Block-Digest": digest(block), "Content-Type": media_type}
         yield (
             record_id, kind, source_id, headers.get("WARC-Target-URI"), headers.get("WARC-Date"),
@@ -130,7 +201,7 @@ def derivatives(records: DataFrame, record_col: str = "record") -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parsed = (parse_record(r.as_py() or b"") for r in batch.column(0))
-            rows = [row for r in parsed if r and r.headers.get("WARC-Type") == "response" for row in derive(r)]
+            rows = [row for r in parsed if r and header(r.headers, "WARC-Type") == "response" for row in derive(r)]
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "record" else pa.string()) for n, c in zip(names, columns)], names)
 
