@@ -7,33 +7,26 @@ estimate with those of the longer contexts below it, weighted by how well either
 predicted the training bytes.  The mixture over all depths gives the next byte's
 probability, and so the code length of a text.
 
-The counts cover all training texts and are summed by Spark.  The tree keeps
-contexts that make up at least ``MIN_SHARE`` of all positions, so it has at most
-``DEPTH / MIN_SHARE`` nodes however large the corpus; what follows a kept context's
-rarer extensions is pooled in one further leaf, so that no count is lost.
+The counts cover all training texts, and every context seen is kept, in Spark tables:
+what the model knows grows with the corpus.  The tree is cut at contexts of ``TOP`` bytes.
+Each subtree below is weighed in one task; the contexts above are so few, whatever the
+corpus, that the driver weighs them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEPTH = 5
-MIN_SHARE = 1 / 16384
+TOP = 3
 END = 0xFF  # ends every text and fills the context before its first byte; never occurs in UTF-8
-_HELD_GRAMS = 2_000_000
-
-
-class Model(NamedTuple):
-    """``child[node, byte]`` extends a context by an older byte (0: not kept); ``log_prob[node, byte]`` is natural."""
-
-    child: np.ndarray
-    log_prob: np.ndarray
+_HELD_GRAMS = 500_000  # whole subtrees are weighed together up to about so many grams
 
 
 def _layout(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,38 +39,17 @@ def _layout(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.
     return data, np.arange(lengths.sum() + len(texts)) + np.repeat(first - begin, lengths + 1), begin
 
 
-def grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (context, next byte) pairs and their counts; the next byte is lowest, older bytes are higher."""
-    data, at, _ = _layout(texts, depth)
+def _keys(data: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
     keys = np.zeros(len(at), dtype=np.int64)
     for back in range(depth + 1):
         keys |= data[at - back].astype(np.int64) << (8 * back)
-    return np.unique(keys, return_counts=True)
-
-
-class GramCounter:
-    """Sums counts of grams and hands them out whenever many distinct ones are held."""
-
-    def __init__(self, depth: int):
-        self._depth, self._parts = depth, []
+    return keys
 
-    def add(self, texts: list[bytes]) -> None:
-        self._parts.append(grams(texts, self._depth))
 
-    def is_full(self) -> bool:
-        if sum(len(k) for k, _ in self._parts) > _HELD_GRAMS:
-            self._parts = [self._merged()]
-            return len(self._parts[0][0]) > _HELD_GRAMS // 2
-        return False
-
-    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, inverse = np.unique(np.concatenate([k for k, _ in self._parts]), return_inverse=True)
-        return keys, np.bincount(inverse, weights=np.concatenate([n for _, n in self._parts])).astype(np.int64)
-
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        found = self._merged() if self._parts else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        self._parts = []
-        return found
+def grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (context, next byte) pairs and their counts; the next byte is lowest, older bytes are higher."""
+    data, at, _ = _layout(texts, depth)
+    return np.unique(_keys(data, at, depth), return_counts=True)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -85,93 +57,116 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return np.array([math.lgamma(v) for v in values])[inverse].reshape(x.shape)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at each of the 255 binary decisions that lead to a byte; decision i leads to 2i and 2i + 1."""
-    tree = np.zeros((len(counts), 512))
-    tree[:, 256:] = counts
-    for i in (128, 64, 32, 16, 8, 4, 2, 1):
-        tree[:, i : 2 * i] = tree[:, 2 * i : 4 * i].reshape(len(counts), i, 2).sum(axis=2)
-    return tree[:, 2::2], tree[:, 3::2]
-
-
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The Krichevsky-Trofimov probability of a sequence with so many zeros and ones."""
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1)
 
 
-def _byte_log_prob(one: np.ndarray) -> np.ndarray:
-    """Log probability of each byte from the probability of a one at each decision."""
-    tree = np.zeros((len(one), 512))
-    for i in (1, 2, 4, 8, 16, 32, 64, 128):
-        p = one[:, i - 1 : 2 * i - 1]
-        both = np.stack([np.log1p(-p), np.log(p)], axis=2) + tree[:, i : 2 * i, None]
-        tree[:, 2 * i : 4 * i] = both.reshape(len(one), 2 * i)
-    return tree[:, 256:].astype(np.float32)
-
-
-def build_model(contexts: list[tuple[int, int, dict[int, int]]], depth: int) -> Model:
-    """Weigh the context tree: ``contexts`` has (length, context, counts of next bytes), with every prefix present."""
-    contexts = sorted(contexts, key=lambda c: c[:2])
-    index = {(length, context): i for i, (length, context, _) in enumerate(contexts)}
-    levels = [[i for i, c in enumerate(contexts) if c[0] == d] for d in range(depth + 1)]
-    counts, child = np.zeros((max(len(contexts), 1), 256)), np.zeros((max(len(contexts), 1), 256), dtype=np.int32)
-    parent = np.zeros(len(counts), dtype=np.int64)
-    for i, (length, context, following) in enumerate(contexts):
-        counts[i, list(following)] = list(following.values())
-        if length:
-            older = 8 * (length - 1)
-            parent[i] = index[length - 1, context & ((1 << older) - 1)]
-            child[parent[i], context >> older] = i
-    pooled = counts.copy()  # of each context, what its kept extensions do not cover
-    np.subtract.at(pooled, parent[1:], counts[1:])
-    zeros, ones = _decisions(counts)
-    rest_zeros, rest_ones = _decisions(pooled)
-    own = _log_estimate(zeros, ones)
-    below = _log_estimate(rest_zeros, rest_ones)
-    weighted, stop = own.copy(), np.ones_like(own)
-    for length in range(depth, -1, -1):
-        level = levels[length]
-        if length < depth:
-            weighted[level] = np.logaddexp(own[level], below[level]) - math.log(2)
-            stop[level] = np.exp(own[level] - math.log(2) - weighted[level])
-        if length:
-            np.add.at(below, parent[level], weighted[level])
-    one = (ones + 0.5) / (zeros + ones + 1)
-    mixed, left = np.zeros_like(one), np.ones_like(one)
-    for length, level in enumerate(levels):
-        if length:
-            mixed[level], left[level] = mixed[parent[level]], left[parent[level]]
-        mixed[level] += left[level] * stop[level] * one[level]
-        left[level] *= 1 - stop[level]
-    rest = (rest_ones + 0.5) / (rest_zeros + rest_ones + 1)
-    return Model(child, _byte_log_prob(mixed + left * rest))
-
-
-def score(texts: list[bytes], model: Model, depth: int) -> np.ndarray:
-    """Natural log probability of each text with its end."""
+def _weigh(context: np.ndarray, decision: np.ndarray, zeros: np.ndarray, ones: np.ndarray, lengths: range, below: np.ndarray | None = None):
+    """Weigh the contexts of ``lengths``, the longest first.
+
+    Each row has the counts of one binary decision after a context and, unless the
+    longest contexts are leaves, the log weight ``below`` them.  Returns for each length
+    the node of each row, the nodes' estimates of a one and the weights of stopping
+    there; and the first row and log weight of each node of the shortest contexts.
+    """
+    levels, first, weighted = [], None, None
+    for length in lengths:
+        nodes, here, node = np.unique((context & ((1 << 8 * length) - 1)) << 8 | decision, return_index=True, return_inverse=True)
+        z, o = np.bincount(node, zeros, len(nodes)), np.bincount(node, ones, len(nodes))
+        own = _log_estimate(z, o)
+        if first is not None:
+            longer = np.bincount(node[first], weighted, len(nodes))
+        else:
+            longer = None if below is None else np.bincount(node, below, len(nodes))
+        if longer is None:
+            weighted, stop = own, np.ones_like(own)
+        else:
+            weighted = np.logaddexp(own, longer) - math.log(2)
+            stop = np.exp(own - math.log(2) - weighted)
+        levels.append((node, (o + 0.5) / (z + o + 1), stop))
+        first = here
+    return levels, first, weighted
+
+
+def _mix(levels: list, mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add the levels' estimates of a one, from the shortest context on, to what shorter ones gave; and what weight is left."""
+    for node, one, stop in reversed(levels):
+        mixed, left = mixed + left * (stop * one)[node], left * (1 - stop)[node]
+    return mixed, left
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of whole subtrees, from rows sorted by subtree."""
+    held, size = [], 0
+    for batch in batches:
+        keys, n = (np.asarray(c) for c in batch.columns[:2])
+        if not len(keys):
+            continue
+        root = (keys >> 8) & ((1 << 8 * top) - 1)
+        if size + len(keys) > _HELD_GRAMS:
+            last = int(np.searchsorted(root, root[-1]))
+            if last or (held and (held[-1][0][-1] >> 8) & ((1 << 8 * top) - 1) != root[0]):
+                held.append((keys[:last], n[:last]))
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, size, keys, n = [], 0, keys[last:], n[last:]
+        held.append((keys, n))
+        size += len(keys)
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _steps(keys: np.ndarray):
+    """For each of the eight decisions that lead to the next byte: its number, and which way the byte goes."""
+    byte = keys & 0xFF
+    for step in range(8):
+        yield (1 << step) | (byte >> (8 - step)), (byte >> (7 - step)) & 1
+
+
+def log_probabilities(gram_counts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Natural log probability of the next byte for every gram: ``key`` and ``log_prob``.
+
+    ``gram_counts`` has each ``key`` once, with its count ``n`` in training, which is 0 for
+    grams that are only asked for.
+    """
+    top = min(TOP, depth)
+    root = F.call_function("shiftright", F.col("key"), F.lit(8)).bitwiseAND(F.lit((1 << 8 * top) - 1))
+    subtrees = gram_counts.select("key", "n", root.alias("root")).repartition("root").sortWithinPartitions("root").select("key", "n")
+    inner, outer = range(depth, top - 1, -1), range(top - 1, -1, -1)
+    mask = (1 << 8 * max(top - 1, 0)) - 1
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _subtrees(batches, top):
+            for decision, bit in _steps(keys):
+                levels, first, weighted = _weigh(keys >> 8, decision, n * (1 - bit), n * bit, inner)
+                above, node = np.unique((((keys >> 8) & mask) << 8 | decision), return_inverse=True)
+                sums = [np.bincount(node, n * (1 - bit), len(above)), np.bincount(node, n * bit, len(above)), np.bincount(node[first], weighted, len(above))]
+                yield pa.RecordBatch.from_arrays([pa.array(above), *map(pa.array, sums)], ["node", "zeros", "ones", "below"])
+
+    shared = subtrees.mapInArrow(summed, "node long, zeros double, ones double, below double").groupBy("node")
+    upper = shared.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).orderBy("node").toArrow()
+    nodes, zeros, ones, below = (c.to_numpy() for c in upper.columns)
+    levels, _, _ = _weigh(nodes >> 8, nodes & 0xFF, zeros, ones, outer, below)
+    known = gram_counts.sparkSession.sparkContext.broadcast((nodes, *_mix(levels, np.zeros(len(nodes)), np.ones(len(nodes)))))
+
+    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, mixed, left = known.value
+        for keys, n in _subtrees(batches, top):
+            total = np.zeros(len(keys))
+            for decision, bit in _steps(keys):
+                levels, _, _ = _weigh(keys >> 8, decision, n * (1 - bit), n * bit, inner)
+                at = np.searchsorted(nodes, ((keys >> 8) & mask) << 8 | decision)
+                one, _ = _mix(levels, mixed[at], left[at])
+                total += np.log(np.where(bit == 1, one, 1 - one))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total)], ["key", "log_prob"])
+
+    return subtrees.mapInArrow(predicted, "key long, log_prob double")
+
+
+def score(texts: list[bytes], keys: np.ndarray, log_prob: np.ndarray, depth: int) -> np.ndarray:
+    """Natural log probability of each text with its end, from the sorted ``keys`` of its grams."""
     data, at, begin = _layout(texts, depth)
-    node, alive = np.zeros(len(at), dtype=np.int32), np.arange(len(at))
-    for back in range(1, depth + 1):
-        longer = model.child[node[alive], data[at[alive] - back]]
-        alive = alive[longer > 0]
-        node[alive] = longer[longer > 0]
-    return np.add.reduceat(model.log_prob[node, data[at]].astype(np.float64), begin) if len(texts) else np.zeros(0)
-
-
-def learn(gram_counts: DataFrame, depth: int = DEPTH, min_share: float = MIN_SHARE) -> Model:
-    """Fit the model from summed grams: columns ``key`` and ``n``."""
-    total = gram_counts.agg(F.sum("n")).first()[0] or 0
-    context = F.call_function("shiftright", F.col("key"), F.lit(8))
-    levels = F.explode(F.array(*[F.struct(F.lit(d).alias("length"), context.bitwiseAND((1 << 8 * d) - 1).alias("context")) for d in range(depth + 1)]))
-    following = (
-        gram_counts.select(levels.alias("c"), F.col("key").bitwiseAND(0xFF).alias("byte"), "n").groupBy("c.length", "c.context", "byte").agg(F.sum("n").alias("n"))
-    )
-    kept = (
-        following.groupBy("length", "context")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("byte", "n"))).alias("following"))
-        .filter(F.col("total") >= max(1, total * min_share))
-    )
-    return build_model([(r["length"], r["context"], r["following"]) for r in kept.toLocalIterator()], depth)
+    return np.add.reduceat(log_prob[np.searchsorted(keys, _keys(data, at, depth))], begin) if len(texts) else np.zeros(0)
 
 
 def chunks(texts: Iterator[bytes], max_bytes: int = 1 << 21) -> Iterator[list[bytes]]:

@@ -1,9 +1,9 @@
 """Language-model scores of documents: a byte model beside a word-frequency baseline.
 
-One pass over the training documents counts words and byte contexts together.  The
-byte model (``ctw``) has a bounded size and goes to every task.  Word counts do
-not: tasks hold the frequent words, and the rest of each document's words are looked
-up by a join.
+Both models grow with the corpus and stay in Spark tables.  Tasks hold the frequent
+words, and the rest of each document's words are looked up by a join.  For the byte
+model (``ctw``) documents are put into blocks, and each block's distinct contexts are
+looked up by a join.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ TALLY_WORDS = 500_000
 END_OF_TEXT = b""  # a token that no word can equal
 SMOOTHING = 0.1
 HOLD_OUT_ONE_IN = 10
+BLOCK_BYTES = 1 << 23
 
 
 def held_out(id_column: Column) -> Column:
@@ -41,39 +43,50 @@ def _texts(batch: pa.RecordBatch, column: int) -> Iterator[bytes]:
     return ((t.as_py() or "").encode().lower() for t in batch.column(column))
 
 
-def _count(depth: int):
-    """Rows (word, null, n) and (null, context with next byte, n)."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": pa.array(list(tally), pa.binary()), "n": pa.array(list(tally.values()), pa.int64())})
 
-    def rows(words, keys, n) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"word": pa.array(words, pa.binary()), "key": pa.array(keys, pa.int64()), "n": pa.array(n, pa.int64())})
+    tally = Counter()
+    for batch in batches:
+        for t in _texts(batch, 0):
+            tally.update(_tokens(t))
+            if len(tally) > TALLY_WORDS:
+                yield rows()
+                tally.clear()
+    yield rows()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, grams = Counter(), ctw.GramCounter(depth)
-
-        def words() -> pa.RecordBatch:
-            found = rows(list(tally), [None] * len(tally), list(tally.values()))
-            tally.clear()
-            return found
 
-        def contexts() -> pa.RecordBatch:
-            keys, n = grams.take()
-            return rows([None] * len(keys), keys, n)
+def _grams(depth: int):
+    """Grams of each block of texts with their counts in training: from (block, held_out, text) to (block, key, n)."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in ctw.chunks(_texts(batch, 0)):
-                grams.add(texts)
-                for t in texts:
-                    tally.update(_tokens(t))
-                if len(tally) > TALLY_WORDS:
-                    yield words()
-                if grams.is_full():
-                    yield contexts()
-        yield words()
-        yield contexts()
+            groups = {}
+            for block, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _texts(batch, 2)):
+                groups.setdefault((block, out), []).append(text)
+            for (block, out), texts in groups.items():
+                for some in ctw.chunks(iter(texts)):
+                    keys, n = ctw.grams(some, depth)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(n * (not out))], ["block", "key", "n"])
 
     return count
 
 
+def _score_block(depth: int):
+    """Scores of a block's texts, from its rows (block, row, text) and the log probabilities of its grams."""
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        keys, log_prob = known.column("key").to_numpy(), known.column("log_prob").to_numpy()
+        order = np.argsort(keys)
+        keys, log_prob = keys[order], log_prob[order]
+        lower = ((t.as_py() or "").encode().lower() for t in texts.column("text"))
+        scores = [ctw.score(some, keys, log_prob, depth) / math.log(10) for some in ctw.chunks(lower)]
+        return pa.table({"scored": texts.column("row"), "score": np.concatenate(scores)})
+
+    return score
+
+
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth: int = ctw.DEPTH) -> DataFrame:
     """Log10 probability of every whole text, learned from the documents that are not held out.
 
@@ -85,52 +98,58 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), held_out(F.col(id_col)).alias("held_out"), F.col(text_col).alias("text"))
-    counted = rows.filter(~F.col("held_out")).select("text").mapInArrow(_count(depth), "word binary, key long, n long")
-    counts = saved(counted.groupBy("word", "key").agg(F.sum("n").alias("n")), "training_counts")
-    words = counts.filter(F.col("word").isNotNull()).select("word", "n")
+    counted = rows.filter(~F.col("held_out")).select("text").mapInArrow(_count_words, "word binary, n long")
+    words = saved(counted.groupBy("word").agg(F.sum("n").alias("n")), "training_words")
     distinct, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     frequent = words.filter(F.col("n") >= frequent_threshold(words, "n", MAX_FREQUENT)).toArrow()
-    model = ctw.learn(counts.filter(F.col("word").isNull()).select("key", "n"), depth)
-    shared = spark.sparkContext.broadcast((frequent.column("word").to_pylist(), frequent.column("n").to_pylist(), model))
+    shared = spark.sparkContext.broadcast((frequent.column("word").to_pylist(), frequent.column("n").to_pylist()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, n, model = shared.value
+        words, n = shared.value
         known = dict(zip(words, n))
         log = {w: math.log10(c + SMOOTHING) for w, c in known.items()}
+        block, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            out, scores = [], []
-            for texts in ctw.chunks(_texts(batch, 2)):
-                scores.append(ctw.score(texts, model, depth) / math.log(10))
-                for t in texts:
-                    tokens = _tokens(t)
-                    found = [log[w] for w in tokens if w in log]
-                    rare = Counter(w for w in tokens if w not in log) if len(found) < len(tokens) else {}
-                    out.append((len(tokens), len(found), math.fsum(found), len(t), list(rare), list(rare.values())))
-            n_tokens, n_found, logs, n_bytes, rare, times = zip(*out) if out else [()] * 6
+            out = []
+            for t in _texts(batch, 2):
+                tokens = _tokens(t)
+                found = [log[w] for w in tokens if w in log]
+                rare = Counter(w for w in tokens if w not in log) if len(found) < len(tokens) else {}
+                out.append((len(tokens), len(found), math.fsum(found), len(t), list(rare), list(rare.values()), block))
+                size += len(t)
+                if size >= BLOCK_BYTES:
+                    block, size = block + 1, 0
+            n_tokens, n_found, logs, n_bytes, rare, times, blocks = zip(*out) if out else [()] * 7
             columns = [
-                *batch.columns[:2],
+                *batch.columns[:3],
                 pa.array(n_tokens, pa.int64()),
                 pa.array(n_found, pa.int64()),
                 pa.array(logs, pa.float64()),
                 pa.array(n_bytes, pa.int64()),
-                pa.array(np.concatenate(scores) if scores else [], pa.float64()),
                 pa.array(rare, pa.list_(pa.binary())),
                 pa.array(times, pa.list_(pa.int64())),
+                pa.array(blocks, pa.int64()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "held_out", "n_tokens", "n_found", "logs", "n_bytes", "score", "rare", "times"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "held_out", "text", "n_tokens", "n_found", "logs", "n_bytes", "rare", "times", "block"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, held_out boolean, n_tokens long, n_found long, logs double, n_bytes long, score double, rare array<binary>, times array<long>"
+    schema = f"id {id_type}, held_out boolean, text string, n_tokens long, n_found long, logs double, n_bytes long, rare array<binary>, times array<long>, block long"
     measured = saved(rows.mapInArrow(measure, schema).withColumn("row", F.monotonically_increasing_id()), "measured_documents")
 
+    grams = saved(measured.select("block", "held_out", "text").mapInArrow(_grams(depth), "block long, key long, n long"), "block_grams")
+    known = ctw.log_probabilities(saved(grams.groupBy("key").agg(F.sum("n").alias("n")), "grams"), depth)
+    looked_up = grams.select("block", "key").join(known, "key").groupBy("block")
+    scores = measured.select("block", "row", "text").groupBy("block").cogroup(looked_up).applyInArrow(_score_block(depth), "scored long, score double")
+
     rare = measured.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
-    looked_up = rare.join(words, "word", "left").groupBy("row").agg(
+    rare_scores = rare.join(words, "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"),
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
     )
     normaliser = math.log10(total + SMOOTHING * (distinct + 1))
-    return measured.drop("rare", "times").join(looked_up, "row", "left").select(
+    rows = measured.drop("rare", "times", "text", "block").join(rare_scores, "row", "left")
+    return rows.join(scores, F.col("row") == F.col("scored")).select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",

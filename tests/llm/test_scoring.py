@@ -78,22 +78,22 @@ def sequential(history, text, depth):
     return total
 
 
-def test_context_tree_equals_its_recursive_definition():
-    depth, end = 2, bytes([ctw.END])
+@pytest.mark.parametrize("depth, top", [(2, 3), (3, 1), (3, 2)])
+def test_context_tree_equals_its_recursive_definition(spark, monkeypatch, depth, top):
+    monkeypatch.setattr(ctw, "TOP", top)
+    end = bytes([ctw.END])
     texts = [b"abracadabra", b"abba", b"", b"cadabra"]
     keys, n = ctw.grams(texts, depth)
-    contexts = Counter()
-    for key, count in zip(keys.tolist(), n.tolist()):
-        for length in range(depth + 1):
-            contexts[length, key >> 8 & (1 << 8 * length) - 1, key & 255] += count
-    tree = {}
-    for (length, context, byte), count in contexts.items():
-        tree.setdefault((length, context), {})[byte] = count
-    model = ctw.build_model([(*c, following) for c, following in tree.items()], depth)
-    assert np.exp(model.log_prob.astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-5)
-    padded = [end * depth + t + end for t in texts]
     new = [b"abracad", b"bbbb", b""]
-    got = ctw.score(new, model, depth)
+    counts = Counter(dict(zip(keys.tolist(), n.tolist())))
+    every_next = {(keys[0].item() >> 8 << 8) + byte for byte in range(256)}
+    asked = {*counts, *ctw.grams(new, depth)[0].tolist(), *every_next}
+    table = ctw.log_probabilities(spark.createDataFrame([(k, counts[k]) for k in asked], "key long, n long"), depth)
+    found = dict(map(tuple, table.collect()))
+    assert sum(math.exp(found[k]) for k in every_next) == pytest.approx(1, abs=1e-5)
+    padded = [end * depth + t + end for t in texts]
+    known = np.array(sorted(found))
+    got = ctw.score(new, known, np.array([found[k] for k in known.tolist()]), depth)
     assert got == pytest.approx([sequential(padded, end * depth + t + end, depth) for t in new], rel=1e-4)
 
 
@@ -101,3 +101,10 @@ def test_held_out_texts_cost_fewer_bits_than_single_bytes(spark):
     rows = jobs.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).filter("held_out").collect()
     bits = -sum(r.score for r in rows) / math.log10(2) / sum(r.n_bytes for r in rows)
     assert bits < 3
+
+
+def test_rare_contexts_are_learned_however_large_the_corpus(spark):
+    common, rare = "abcdefgh " * 400, "zqxjk"
+    rows = [(i, common) for i in range(100)] + [(101, rare), (102, rare), (103, rare), (104, "kjxqz")]
+    out = {r.doc_id: r.score for r in scoring.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[101] > out[104] + 1
