@@ -26,7 +26,7 @@ TALLY_WORDS = 500_000
 END_OF_TEXT = b""  # a token that no word can equal
 SMOOTHING = 0.1
 HOLD_OUT_ONE_IN = 10
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 25
 
 
 def held_out(id_column: Column) -> Column:
@@ -61,14 +61,27 @@ def _grams(depth: int):
     """Grams of each block of texts with their counts in training: from (block, held_out, text) to (block, key, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, parts = None, []
+
+        def merged() -> pa.RecordBatch:
+            keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+            parts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), held)), pa.array(keys), pa.array(n)], ["block", "key", "n"])
+
         for batch in batches:
             groups = {}
             for block, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _texts(batch, 2)):
                 groups.setdefault((block, out), []).append(text)
             for (block, out), texts in groups.items():
+                if parts and block != held:
+                    yield merged()
+                held = block
                 for some in ctw.chunks(iter(texts)):
                     keys, n = ctw.grams(some, depth)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys), pa.array(n * (not out))], ["block", "key", "n"])
+                    parts.append((keys, n * (not out)))
+        if parts:
+            yield merged()
 
     return count
 
