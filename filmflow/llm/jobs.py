@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmflow.llm import lines, mixing, neighbours, quality, scoring, simhash, tokens, urls
+from filmflow.llm import lines, mixing, neighbours, packing, quality, scoring, simhash, tokens, urls
 from filmflow.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 1
 LANGUAGES = ("en", "de", "fr", "es")
 SHINGLE_WORDS, MAX_BITS = 3, 2
 
@@ -101,3 +102,10 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every 20th vector."""
     vectors = table(spark, base_dir, "embeddings")
     return neighbours.search(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences, with a checksum of its ids."""
+    pieces = packing.pack(table(spark, base_dir, "documents"), tokenizer_path(), END_ID)
+    length = (F.octet_length("token_ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_cost")

@@ -46,7 +46,7 @@ _WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 _IRREGULAR = ["  ", " \n", "\n ", "\n\n", *re.findall(rf"[\0\t\x0b-\r{WIDE_SPACE}]", "".join(map(chr, range(0x3001))))]
 
 
-def _check_supported(settings: dict) -> None:
+def check_supported(settings: dict) -> None:
     split = settings.get("pre_tokenizer") or {}
     plain = all(not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in settings["added_tokens"])
     if settings.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not plain:
@@ -95,6 +95,23 @@ def _tokenizer(text: str) -> Tokenizer:
     return tokenizer
 
 
+def cached_encoder(definition: str, settings: dict, most_words: int) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function that encodes texts where they are, and each distinct word only once while it remembers it."""
+    tokenizer, split, known = _tokenizer(definition), word_splitter(settings), {}
+    id_type = _id_type(tokenizer)
+
+    def encode_texts(texts: list[str]) -> list[np.ndarray]:
+        texts_words = [split(text) for text in texts]
+        distinct = set().union(*texts_words)
+        if len(known) + len(distinct) > most_words:
+            known.clear()
+        fresh = [w for w in distinct if w not in known]
+        known.update(zip(fresh, _encode_words(tokenizer, fresh)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), id_type) for words in texts_words]
+
+    return encode_texts
+
+
 def _count_words(settings: dict):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, tally = word_splitter(settings), Counter()
@@ -124,7 +141,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     settings = json.loads(definition)
-    _check_supported(settings)
+    check_supported(settings)
     settings = {"added_tokens": settings["added_tokens"]}
     piece_of, id_dtype = pieces(tokenizer_file), np.dtype(_id_type(_tokenizer(definition)))
     if not {bytes([b]) for b in range(256)} <= set(piece_of.values()):
