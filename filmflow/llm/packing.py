@@ -15,7 +15,6 @@ lengths are powers of two, which need no padding either.
 from __future__ import annotations
 
 import heapq
-import json
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -91,16 +90,12 @@ def pack(
     also with a null or repeated id; an empty table gives no pieces.  Other columns are
     ignored, whatever their names.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
-    settings = json.loads(definition)
-    tokens.check_supported(settings)
-    settings = {"added_tokens": settings["added_tokens"]}
+    vocabulary = tokens.load_vocabulary(tokenizer_file)
     id_type = docs.schema[id_col].dataType.simpleString()
     names = ["id", "start", "token_ids", "doc_tokens", "sequence_id", "offset", "sequence_cost"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.cached_encoder(definition, settings, CACHED_WORDS)
+        encode = tokens.text_encoder(vocabulary, CACHED_WORDS)
         sequence = TaskContext.get().partitionId() << 33
         # Documents that wait to be packed: id, ids, and where the part begins that is not packed yet.
         held, size = [], 0

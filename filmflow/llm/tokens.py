@@ -15,16 +15,18 @@ Decoding joins ids to the tokenizer's pieces, a table as small as its vocabulary
 
 from __future__ import annotations
 
+import base64
 import itertools
 import json
-import os
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,20 +48,13 @@ _WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 _IRREGULAR = ["  ", " \n", "\n ", "\n\n", *re.findall(rf"[\0\t\x0b-\r{WIDE_SPACE}]", "".join(map(chr, range(0x3001))))]
 
 
-def check_supported(settings: dict) -> None:
-    split = settings.get("pre_tokenizer") or {}
-    plain = all(not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in settings["added_tokens"])
-    if settings.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not plain:
-        raise ValueError("only byte-level tokenizers without normalizer, prefix space or stripping tokens are supported")
-
-
-def word_splitter(settings: dict) -> Callable[[str], list[str]]:
+def word_splitter(added: Iterable[str]) -> Callable[[str], list[str]]:
     """A function that cuts a text into words which the tokenizer encodes independently.
 
     A word is a run of non-space characters with the one space before it; white
     space beyond that stands alone, and so do the tokenizer's added tokens.
     """
-    added = [t["content"] for t in settings["added_tokens"]]
+    added = list(added)
     cut = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
     def plain(text: str) -> list[str]:
@@ -76,29 +71,67 @@ def word_splitter(settings: dict) -> Callable[[str], list[str]]:
     return split
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-    return [np.array(e.ids, dtype=_id_type(tokenizer)).tobytes() for e in found]
+# How a byte-level tokenizer cuts a word further before it merges bytes.
+_PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+class Vocabulary(NamedTuple):
+    """What tasks need of a tokenizer: the bytes of each id, and the tokens that stand beside its merges."""
+
+    pieces: dict[int, bytes]
+    added: dict[str, int]
+
+    @property
+    def id_type(self) -> str:
+        """The smallest type that holds every id, for ids on their way through Spark."""
+        return "<u2" if max(self.pieces) < 1 << 16 else "<u4"
+
+
+def load_vocabulary(tokenizer_file: str) -> Vocabulary:
+    """Read a tokenizer, and check that merging bytes by the rank of the result gives the ids that it gives.
 
+    That holds if ids follow the order of the merges and every piece encodes to itself: then no
+    two neighbouring pieces ever spell a third one but by its own merge.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        settings = json.load(f)
+    split = settings.get("pre_tokenizer") or {}
+    plain = all(not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in settings["added_tokens"])
+    if settings.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True) or not plain:
+        raise ValueError("only byte-level tokenizers without normalizer, prefix space or stripping tokens are supported")
+    table, added = pieces(tokenizer_file), {t["content"]: t["id"] for t in settings["added_tokens"]}
+    vocab, model = settings["model"]["vocab"], Tokenizer.from_file(tokenizer_file).model
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in settings["model"]["merges"]]
+    merges_hold = merged == sorted(set(merged)) and all([t.id for t in model.tokenize(piece)] == [i] for piece, i in vocab.items() if piece not in added)
+    if not merges_hold or not {bytes([b]) for b in range(256)} <= set(table.values()):
+        raise ValueError("the vocabulary must hold every single byte, and its pieces in the order of their merges")
+    return Vocabulary(table, added)
 
-def _id_type(tokenizer: Tokenizer) -> str:
-    """The smallest type that holds every id, for ids on their way through Spark."""
-    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
+def word_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[bytes]]:
+    """A function that gives the ids of words, packed as ``id_type``."""
+    added = {content: np.array([i], vocabulary.id_type).tobytes() for content, i in vocabulary.added.items()}
+    ranks = {piece: i for i, piece in vocabulary.pieces.items() if i not in vocabulary.added.values()}
+    encode = tiktoken.Encoding("words", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    line_feed, width = ranks[b"\n"], np.dtype(vocabulary.id_type).itemsize
 
-def _tokenizer(text: str) -> Tokenizer:
-    # Spark runs tasks in parallel already; threads within them would only take memory.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(text)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    def apart(words: list[str]) -> Iterator[bytes]:
+        return (added.get(w) or np.array(encode(w), vocabulary.id_type).tobytes() for w in words)
 
+    def encode_words(words: list[str]) -> list[bytes]:
+        special = [w.isspace() or w in added for w in words]
+        # The others hold no line feed, so they are encoded in one go with line feeds after them.
+        ids = np.array(encode("".join([w + "\n" for w, apart in zip(words, special) if not apart])), vocabulary.id_type)
+        packed, ends = ids.tobytes(), (np.flatnonzero(ids == line_feed) * width).tolist()
+        together = iter([packed[a:b] for a, b in zip([0, *(end + width for end in ends)], ends)])
+        return [(added.get(w) or np.array(encode(w), vocabulary.id_type).tobytes()) if apart else next(together) for w, apart in zip(words, special)]
 
-def cached_encoder(definition: str, settings: dict, most_words: int) -> Callable[[list[str]], list[np.ndarray]]:
+    return encode_words
+
+
+def text_encoder(vocabulary: Vocabulary, most_words: int) -> Callable[[list[str]], list[np.ndarray]]:
     """A function that encodes texts where they are, and each distinct word only once while it remembers it."""
-    tokenizer, split, known = _tokenizer(definition), word_splitter(settings), {}
-    id_type = _id_type(tokenizer)
+    encode_words, split, known = word_encoder(vocabulary), word_splitter(vocabulary.added), {}
 
     def encode_texts(texts: list[str]) -> list[np.ndarray]:
         texts_words = [split(text) for text in texts]
@@ -106,15 +139,15 @@ def cached_encoder(definition: str, settings: dict, most_words: int) -> Callable
         if len(known) + len(distinct) > most_words:
             known.clear()
         fresh = [w for w in distinct if w not in known]
-        known.update(zip(fresh, _encode_words(tokenizer, fresh)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), id_type) for words in texts_words]
+        known.update(zip(fresh, encode_words(fresh)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), vocabulary.id_type) for words in texts_words]
 
     return encode_texts
 
 
-def _count_words(settings: dict):
+def _count_words(added: Iterable[str]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, tally = word_splitter(settings), Counter()
+        split, tally = word_splitter(added), Counter()
 
         def report() -> pa.RecordBatch:
             kept = {w: n for w, n in tally.items() if n >= LEAST_REPORTED}
@@ -131,21 +164,21 @@ def _count_words(settings: dict):
     return count
 
 
+def _binary(data: pa.Buffer, ends: np.ndarray) -> pa.Array:
+    """Values that lie in ``data`` one after the other, up to their ``ends``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.concatenate(([0], ends)).astype(np.int64)), data])
+
+
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: ``id_col`` and ``token_ids``, packed as little-endian unsigned 32-bit integers.
 
     The ids equal those of the tokenizers library with ``add_special_tokens=False``.
     A null text counts as empty and gives no ids.  Every row gives one row, also
-    with a null or repeated id; other columns are ignored, whatever their names.
+    with a null or repeated id; an empty table gives none.  Other columns are ignored,
+    whatever their names.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
-    settings = json.loads(definition)
-    check_supported(settings)
-    settings = {"added_tokens": settings["added_tokens"]}
-    piece_of, id_dtype = pieces(tokenizer_file), np.dtype(_id_type(_tokenizer(definition)))
-    if not {bytes([b]) for b in range(256)} <= set(piece_of.values()):
-        raise ValueError("the vocabulary must hold every single byte")
+    vocabulary = load_vocabulary(tokenizer_file)
+    added, id_dtype = list(vocabulary.added), np.dtype(vocabulary.id_type)
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     # Rare words find their way back by the document's id; documents without one are told apart by their text.
@@ -154,18 +187,21 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         F.coalesce(F.col(id_col), F.hash(text_col).cast(id_type)).alias("key"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
+    # Where every row has an id of its own, a text's rare words need not be spelled out to find their ids again.
+    times = docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    spelled_out = not times.filter("n > 1 or id is null").isEmpty()
 
-    tallies = texts.select("text").mapInArrow(_count_words(settings), "word string, n long")
+    tallies = texts.select("text").mapInArrow(_count_words(added), "word string, n long")
     counts = saved(tallies.groupBy("word").agg(F.sum("n").alias("n")), "frequent_words")
     frequent = counts.filter(F.col("n") >= frequent_threshold(counts, "n", MAX_FREQUENT)).select("n", "word")
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add ids to rows whose last column is a word; equal words that follow each other are encoded once."""
-        tokenizer, last, last_ids = _tokenizer(definition), None, b""
+        encode_words, last, last_ids = word_encoder(vocabulary), None, b""
         for batch in batches:
             words = batch.column(batch.num_columns - 1).to_pylist()
             fresh = [w for w, before in zip(words, [last, *words]) if w != before]
-            ids, out = iter(_encode_words(tokenizer, fresh)), []
+            ids, out = iter(encode_words(fresh)), []
             for w in words:
                 if w != last:
                     last, last_ids = w, next(ids)
@@ -183,7 +219,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         return words, pc.index_in(words, value_set=known.value.column("word"))
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = word_splitter(settings)
+        split = word_splitter(added)
         for batch in parts(batches):
             found = [list(set(split(text.as_py()))) for text in batch.column(1)]
             words, numbers = numbers_of(found)
@@ -203,39 +239,51 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Texts as the numbers of their words; rare words share the number after the last and are spelled out in order."""
-        split, compress = word_splitter(settings), zstandard.ZstdCompressor().compress
+        """Texts as the numbers of their words; a text's rare words are numbered after the frequent ones, in alphabetical order."""
+        split, compress, n_known = word_splitter(added), zstandard.ZstdCompressor().compress, known.value.num_rows
         for batch in parts(batches):
             texts_words = [split(text.as_py()) for text in batch.column(2)]
-            places = numbers_of(texts_words)[1].fill_null(known.value.num_rows).to_numpy().astype("<u4")
+            places = numbers_of(texts_words)[1].fill_null(n_known).to_numpy().astype("<u4")
             numbers, spelling, start = [], [], 0
             for words in texts_words:
                 found = places[start : start + len(words)]
                 start += len(words)
-                rare = [words[i] for i in np.flatnonzero(found == known.value.num_rows).tolist()]
+                at = np.flatnonzero(found == n_known)
+                rare = [words[i].encode() for i in at.tolist()]
+                place_of = {w: n_known + i for i, w in enumerate(sorted(set(rare)))}
+                found[at] = [place_of[w] for w in rare]
                 # Bytes of equal weight stand together, as the upper ones are nearly all alike.
                 numbers.append(compress(found.view("u1").reshape(-1, 4).T.tobytes()))
-                spelling.append(compress(json.dumps(rare, ensure_ascii=False, separators=(",", ":")).encode()))
+                spelling.append(compress(b"\0".join(base64.b64encode(w) for w in place_of)) if spelled_out else None)
             columns = [*batch.columns[:2], pa.array(numbers, pa.binary()), pa.array(spelling, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "key", "numbers", "spelling"])
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = zstandard.ZstdDecompressor().decompress
-        ids_at = pa.concat_arrays([*known.value.column("ids").chunks, pa.array([b""])])
+        expand, piece_of = zstandard.ZstdDecompressor().decompress, vocabulary.pieces
+        known_ids = known.value.column("ids").combine_chunks().cast(pa.large_binary())
+        n_known = len(known_ids)
 
-        def spelled(ids: bytes) -> str:
-            return b"".join([piece_of[i] for i in memoryview(ids).cast(id_dtype.char)]).decode()
+        def spelled(ids: bytes) -> bytes:
+            return b"".join([piece_of[i] for i in memoryview(ids).cast(id_dtype.char)])
 
         for batch in parts(batches):
-            out = []
+            places, rare_ids, lengths = [], [], []
             for numbers, spelling, entries in zip(*(batch.column(c) for c in ("numbers", "spelling", "rare"))):
+                at = np.frombuffer(expand(numbers.as_py()), "u1").reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+                at[at >= n_known] += len(rare_ids)
                 ids_of = {spelled(e): e for e in entries.as_py() or ()}
-                at = np.frombuffer(expand(numbers.as_py()), "u1").reshape(4, -1).T.copy().view("<u4").ravel()
-                ids = ids_at.take(pa.array(at)).to_pylist()
-                for i, word in zip(np.flatnonzero(at == len(ids_at) - 1).tolist(), json.loads(expand(spelling.as_py()))):
-                    ids[i] = ids_of[word]
-                out.append(np.frombuffer(b"".join(ids), id_dtype).astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, pa.binary())], ["id", "token_ids"])
+                words = [base64.b64decode(w) for w in expand(spelling.as_py()).split(b"\0") if w] if spelled_out else sorted(ids_of)
+                rare_ids += [ids_of[w] for w in words]
+                places.append(at)
+                lengths.append(len(at))
+            if not places:
+                continue
+            # All ids of the batch lie in one buffer, one word after the other.
+            found = pa.concat_arrays([known_ids, pa.array(rare_ids, pa.large_binary())]).take(pa.array(np.concatenate(places)))
+            word_ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1]
+            ids = np.frombuffer(found.buffers()[2] or b"", id_dtype)[: word_ends[-1] // id_dtype.itemsize].astype("<u4")
+            text_ends = word_ends[np.cumsum(lengths)] // id_dtype.itemsize * 4
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _binary(pa.py_buffer(ids), text_ends).cast(pa.binary())], ["id", "token_ids"])
 
     packed = texts.mapInArrow(pack, f"id {id_type}, key {id_type}, numbers binary, spelling binary")
     joined = packed.join(rare, F.col("key") == F.col("of"), "left").select("id", "numbers", "spelling", "rare")

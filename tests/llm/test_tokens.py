@@ -1,6 +1,7 @@
 import os
 import struct
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -25,6 +26,8 @@ ODD = [
 
 
 LIBRARY = Tokenizer.from_file(FILE)
+VOCABULARY = tokens.load_vocabulary(FILE)
+SPLIT, ENCODE_WORDS = tokens.word_splitter(VOCABULARY.added), tokens.word_encoder(VOCABULARY)
 
 
 def unpack(ids):
@@ -46,6 +49,13 @@ def test_ids_and_round_trip_equal_the_library(spark, monkeypatch):
     assert all(text == (t or "") for text, t in zip([e[2] for e in expected], [r[1] for r in rows]))
 
 
+def test_rare_words_return_to_documents_with_ids_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_FREQUENT", 3)
+    rows = [(i, t) for i, t in enumerate(ODD)]
+    encoded = tokens.encode(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), FILE)
+    assert {r.doc_id: unpack(r.token_ids) for r in encoded.collect()} == {i: LIBRARY.encode(t or "", add_special_tokens=False).ids for i, t in rows}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert tokens.decode(tokens.encode(docs, FILE), FILE).collect() == []
@@ -64,8 +74,7 @@ def test_null_ids_decode_to_null(spark):
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t\r\xa0\u3000\x1c\0aB'1,é漢"), st.characters(codec="utf-8")), max_size=60))
 def test_words_are_encoded_independently(text):
-    split = tokens.word_splitter({"added_tokens": [{"content": "<|endoftext|>"}]})
-    words = split(text)
+    words = SPLIT(text)
     assert "".join(words) == text
-    ids = [i for w in words for i in LIBRARY.encode(w, add_special_tokens=False).ids]
+    ids = np.frombuffer(b"".join(ENCODE_WORDS(words)), VOCABULARY.id_type).tolist()
     assert ids == LIBRARY.encode(text, add_special_tokens=False).ids
