@@ -25,13 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmflow.llm import tokens
-from filmflow.llm.frames import parts
 
 SEQUENCE_TOKENS = 2048
 # A token's linear work equals that of attending to so many others: 12 times the width of the model.
 LINEAR_TOKENS = 12 * 1024
 GROUP_TOKENS = 1 << 21
-CACHED_WORDS = 500_000
 
 
 class Piece(NamedTuple):
@@ -95,7 +93,7 @@ def pack(
     names = ["id", "start", "token_ids", "doc_tokens", "sequence_id", "offset", "sequence_cost"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.text_encoder(vocabulary, CACHED_WORDS)
+        encode = tokens.text_encoder(vocabulary)
         sequence = TaskContext.get().partitionId() << 33
         # Documents that wait to be packed: id, ids, and where the part begins that is not packed yet.
         held, size = [], 0
@@ -120,9 +118,9 @@ def pack(
             columns[2] = pa.array([ids.tobytes() for ids in columns[2]], pa.binary())
             return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, pa.int64()) for c in columns], names)
 
-        for batch in parts(batches, 500):
-            for doc, ids in zip(batch.column(0), encode([t.as_py() for t in batch.column(1)])):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+        for batch in batches:
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                ids = np.append(encode(text.as_py()), np.uint32(end_id)).astype("<u4")
                 held.append((doc, ids, len(ids) // sequence_tokens * sequence_tokens))
                 size += len(ids)
                 if size >= GROUP_TOKENS:

@@ -43,9 +43,21 @@ TALLY_WORDS = 300_000
 WIDE_SPACE = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE = r"\t-\r " + WIDE_SPACE
 _WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# Anything but single spaces and line feeds between words, or the mark that plain splitting uses.
+# White space that does not stand alone, the rarer kinds of it, and the mark that plain splitting uses.
 # Searching for plain strings is many times faster than a pattern over every character.
-_IRREGULAR = ["  ", " \n", "\n ", "\n\n", *re.findall(rf"[\0\t\x0b-\r{WIDE_SPACE}]", "".join(map(chr, range(0x3001))))]
+_IRREGULAR = ["  ", " \n", "\n ", "\n\n", *re.findall(r"[\0\t\x0b-\r]", "".join(map(chr, range(128))))]
+_WIDE = re.findall(f"[{WIDE_SPACE}]", "".join(map(chr, range(0x3001))))
+
+# How a byte-level tokenizer cuts a text before it merges bytes.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+_PRE_TOKENS = _PARTS + r"|\s+(?!\S)|\s+"
+# The same for regular texts, at twice the speed.
+_REGULAR_PRE_TOKENS = _PARTS + r"|\s"
+
+
+def is_regular(text: str) -> bool:
+    """Whether the text's white space is single spaces and line feeds, each beside other characters."""
+    return not (any(s in text for s in _IRREGULAR) or (not text.isascii() and any(s in text for s in _WIDE)))
 
 
 def word_splitter(added: Iterable[str]) -> Callable[[str], list[str]]:
@@ -58,7 +70,7 @@ def word_splitter(added: Iterable[str]) -> Callable[[str], list[str]]:
     cut = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
     def plain(text: str) -> list[str]:
-        if any(s in text for s in _IRREGULAR):
+        if not is_regular(text):
             return _WORD.findall(text)
         return [w for w in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if w]
 
@@ -71,20 +83,16 @@ def word_splitter(added: Iterable[str]) -> Callable[[str], list[str]]:
     return split
 
 
-# How a byte-level tokenizer cuts a word further before it merges bytes.
-_PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
 class Vocabulary(NamedTuple):
     """What tasks need of a tokenizer: the bytes of each id, and the tokens that stand beside its merges."""
 
     pieces: dict[int, bytes]
     added: dict[str, int]
+    id_type: str  # the smallest that holds every id, for ids on their way through Spark
 
-    @property
-    def id_type(self) -> str:
-        """The smallest type that holds every id, for ids on their way through Spark."""
-        return "<u2" if max(self.pieces) < 1 << 16 else "<u4"
+    def encoding(self, pattern: str) -> tiktoken.Encoding:
+        ranks = {piece: i for i, piece in self.pieces.items() if i not in self.added.values()}
+        return tiktoken.Encoding("byte_level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=self.added)
 
 
 def load_vocabulary(tokenizer_file: str) -> Vocabulary:
@@ -105,44 +113,38 @@ def load_vocabulary(tokenizer_file: str) -> Vocabulary:
     merges_hold = merged == sorted(set(merged)) and all([t.id for t in model.tokenize(piece)] == [i] for piece, i in vocab.items() if piece not in added)
     if not merges_hold or not {bytes([b]) for b in range(256)} <= set(table.values()):
         raise ValueError("the vocabulary must hold every single byte, and its pieces in the order of their merges")
-    return Vocabulary(table, added)
+    return Vocabulary(table, added, "<u2" if max(table) < 1 << 16 else "<u4")
 
 
 def word_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[bytes]]:
     """A function that gives the ids of words, packed as ``id_type``."""
-    added = {content: np.array([i], vocabulary.id_type).tobytes() for content, i in vocabulary.added.items()}
-    ranks = {piece: i for i, piece in vocabulary.pieces.items() if i not in vocabulary.added.values()}
-    encode = tiktoken.Encoding("words", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    line_feed, width = ranks[b"\n"], np.dtype(vocabulary.id_type).itemsize
-
-    def apart(words: list[str]) -> Iterator[bytes]:
-        return (added.get(w) or np.array(encode(w), vocabulary.id_type).tobytes() for w in words)
+    id_type, added = vocabulary.id_type, vocabulary.added
+    encode, whole = vocabulary.encoding(_REGULAR_PRE_TOKENS).encode_ordinary, vocabulary.encoding(r"[\s\S]+").encode_ordinary
+    (line_feed,), width = encode("\n"), np.dtype(id_type).itemsize
 
     def encode_words(words: list[str]) -> list[bytes]:
         special = [w.isspace() or w in added for w in words]
         # The others hold no line feed, so they are encoded in one go with line feeds after them.
-        ids = np.array(encode("".join([w + "\n" for w, apart in zip(words, special) if not apart])), vocabulary.id_type)
+        ids = np.array(encode("".join([w + "\n" for w, apart in zip(words, special) if not apart])), id_type)
         packed, ends = ids.tobytes(), (np.flatnonzero(ids == line_feed) * width).tolist()
         together = iter([packed[a:b] for a, b in zip([0, *(end + width for end in ends)], ends)])
-        return [(added.get(w) or np.array(encode(w), vocabulary.id_type).tobytes()) if apart else next(together) for w, apart in zip(words, special)]
+        return [np.array([added[w]] if w in added else whole(w), id_type).tobytes() if apart else next(together) for w, apart in zip(words, special)]
 
     return encode_words
 
 
-def text_encoder(vocabulary: Vocabulary, most_words: int) -> Callable[[list[str]], list[np.ndarray]]:
-    """A function that encodes texts where they are, and each distinct word only once while it remembers it."""
-    encode_words, split, known = word_encoder(vocabulary), word_splitter(vocabulary.added), {}
+def text_encoder(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
+    """A function that encodes a text where it is."""
+    encode, encode_regular = (vocabulary.encoding(p).encode_to_numpy for p in (_PRE_TOKENS, _REGULAR_PRE_TOKENS))
+    encode_words, split = word_encoder(vocabulary), word_splitter(vocabulary.added)
 
-    def encode_texts(texts: list[str]) -> list[np.ndarray]:
-        texts_words = [split(text) for text in texts]
-        distinct = set().union(*texts_words)
-        if len(known) + len(distinct) > most_words:
-            known.clear()
-        fresh = [w for w in distinct if w not in known]
-        known.update(zip(fresh, encode_words(fresh)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), vocabulary.id_type) for words in texts_words]
+    def encode_text(text: str) -> np.ndarray:
+        try:
+            return (encode_regular if is_regular(text) else encode)(text, allowed_special="all")
+        except ValueError:  # white space that goes on for too long for the pattern
+            return np.frombuffer(b"".join(encode_words(split(text))), vocabulary.id_type)
 
-    return encode_texts
+    return encode_text
 
 
 def _count_words(added: Iterable[str]):

@@ -28,6 +28,7 @@ ODD = [
 LIBRARY = Tokenizer.from_file(FILE)
 VOCABULARY = tokens.load_vocabulary(FILE)
 SPLIT, ENCODE_WORDS = tokens.word_splitter(VOCABULARY.added), tokens.word_encoder(VOCABULARY)
+ENCODE_TEXT = tokens.text_encoder(VOCABULARY)
 
 
 def unpack(ids):
@@ -77,4 +78,9 @@ def test_words_are_encoded_independently(text):
     words = SPLIT(text)
     assert "".join(words) == text
     ids = np.frombuffer(b"".join(ENCODE_WORDS(words)), VOCABULARY.id_type).tolist()
-    assert ids == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert ids == ENCODE_TEXT(text).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
+def test_long_runs_of_white_space():
+    for text in (" " * 2_000_000 + "a", "word " + "\n" * 2_000_000 + " a", "\t \r\n" * 400_000 + "<|endoftext|>b", "a b<|endoftext|> c"):
+        assert ENCODE_TEXT(text).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
