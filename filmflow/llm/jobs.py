@@ -12,11 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmflow.llm import lines, mixing, neighbours, packing, quality, scoring, simhash, tokens, urls
+from filmflow.llm import lines, manifest, mixing, neighbours, packing, quality, scoring, simhash, tokens, urls, whitening
 from filmflow.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
+ROW_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 LANGUAGES = ("en", "de", "fr", "es")
 SHINGLE_WORDS, MAX_BITS = 3, 2
 
@@ -109,3 +110,23 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = packing.pack(table(spark, base_dir, "documents"), tokenizer_path(), END_ID)
     length = (F.octet_length("token_ids") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "sequence_cost")
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof against the manifest, after one in seven had its character count changed."""
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    recorded = [F.col(c) for c in ROW_FIELDS]
+    found = [changed if c == "n_chars" else F.col(c) for c in ROW_FIELDS]
+    proofs = manifest.prove(table(spark, base_dir, "documents"), manifest.leaf_hash(*recorded), manifest.leaf_hash(*found))
+    siblings = F.array_join(F.transform("siblings", lambda s: F.lower(F.hex(s))), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", sha256(siblings).alias("proof_sha256"), "folded_root", "verified")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row for each vector and component; a deviation too large for a long is null."""
+    whitened = whitening.whiten(table(spark, base_dir, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")
+    return whitened.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("c.whitened").alias("whitened"), F.col("c.explained").alias("explained"), "identity_error",
+    )
