@@ -322,8 +322,8 @@ def upsert_movie_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_ratings_keyed(spark: SparkSession, base_dir: str, files: int = 8) -> DataFrame:
     """Keyed ratings table from history plus accepted feed rows, clustered for key lookups."""
     merged = ingest.upsert_ratings(tables.ratings(spark, base_dir), ingest.accepted_ratings(tables.rating_feed(spark, base_dir)))
-    store = KeyedTable(keys=("user_id", "movie_id"), path=new_output_dir(spark, "ratings_keyed"))
-    store.upsert(merged, ["rating_time", "rating"], cluster_files=files)
+    store = KeyedTable(keys=("user_id", "movie_id"), path=new_output_dir(spark, "ratings_keyed"), parts=files)
+    store.upsert(merged, ["rating_time", "rating"])
     return store.read(spark, schemas.RATINGS)
 
 

@@ -26,52 +26,53 @@ from pyspark.sql import types as T
 from filmflow.operators.upsert import latest_per_key
 from filmflow.sources import fs
 
-_VERSION = "v="
+PART = "key_part"
+
+
+def replace_parts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with a ``PART`` column, ready to overwrite the parts they belong to: sorted by key, in files of even size."""
+    return rows.hint("rebalance", PART).sortWithinPartitions(PART, *keys)
+
+
+def key_part(key: str, parts: int) -> Column:
+    """The part that a key belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(PART)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A keyed table: ``path`` for files, or ``fmt`` plus ``options`` for a connector."""
+    """A keyed table: ``path`` for files, or ``fmt`` plus ``options`` for a connector.
+
+    ``parts`` is the number of folders on files; choose it so that one holds some hundred
+    megabytes, and keep it.  Rows are sent to a connector, or put into row groups of a
+    file, in batches of ``batch_size``.
+    """
 
     keys: tuple[str, ...]
     path: str | None = None
     fmt: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     batch_size: int | None = None
+    parts: int = 8
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         if self.fmt:
             reader = spark.read.format(self.fmt).options(**self.options)
             return (reader.schema(schema) if schema else reader).load()
-        current = self.current_version(spark)
-        if current is None:
-            if schema is None:
-                raise FileNotFoundError(f"keyed table at {self.path} has no committed version")
-            return spark.createDataFrame([], schema)
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(f"{self.path}/{_VERSION}{current:08d}")
+        return self._stored(spark, schema).drop(PART)
 
-    def current_version(self, spark: SparkSession) -> int | None:
-        committed = [
-            int(name[len(_VERSION):])
-            for name in fs.child_dirs(spark, self.path)
-            if name.startswith(_VERSION) and fs.exists(spark, f"{self.path}/{name}/_SUCCESS")
-        ]
-        return max(committed) if committed else None
+    def _stored(self, spark: SparkSession, schema: T.StructType | None) -> DataFrame:
+        if schema is None:
+            return spark.read.parquet(self.path)
+        full = T.StructType([*schema.fields, T.StructField(PART, T.IntegerType())])
+        return spark.read.schema(full).parquet(self.path) if fs.exists(spark, self.path) else spark.createDataFrame([], full)
 
     def create_if_missing(self, spark: SparkSession, schema: T.StructType) -> None:
-        """Give a file-backed table an empty first version so it can be read at once."""
-        if self.fmt or self.current_version(spark) is not None:
-            return
-        spark.createDataFrame([], schema).write.parquet(f"{self.path}/{_VERSION}{0:08d}")
-
-    def upsert(
-        self,
-        df: DataFrame,
-        order_by: Sequence[Column | str] = (),
-        incoming_wins: bool = False,
-        cluster_files: int | None = None,
-    ) -> None:
+        """Give a file-backed table its folder, so that it can be read at once."""
+        if not self.fmt and not fs.exists(spark, self.path):
+            spark.createDataFrame([], schema).write.parquet(self.path)
+
+    def upsert(self, df: DataFrame, order_by: Sequence[Column | str] = (), incoming_wins: bool = False) -> None:
         """Load rows; one row per key survives.
 
         With ``incoming_wins`` a loaded row always replaces the stored row of
@@ -79,11 +80,11 @@ class KeyedTable:
         ``order_by`` tuple wins and incoming rows only break ties.  Among
         incoming rows, ``order_by`` decides.
         """
+        if not order_by and not incoming_wins:
+            raise ValueError("order_by is required unless incoming rows always win")
         spark = df.sparkSession
         incoming = df.withColumn("_incoming", F.lit(1))
         ordering = ["_incoming", *order_by] if incoming_wins else [*order_by, "_incoming"]
-        if not order_by and not incoming_wins:
-            raise ValueError("order_by is required unless incoming rows always win")
         if self.fmt:
             newest = latest_per_key(incoming, self.keys, ordering).drop("_incoming")
             writer = newest.write.format(self.fmt).options(**self.options).mode("append")
@@ -91,18 +92,15 @@ class KeyedTable:
                 writer = writer.option("batchsize", str(self.batch_size))
             writer.save()
             return
-        current = self.current_version(spark)
-        candidates = incoming
-        if current is not None:
-            stored = self.read(spark, df.schema).withColumn("_incoming", F.lit(0))
-            candidates = stored.unionByName(incoming)
-        newest = latest_per_key(candidates, self.keys, ordering).drop("_incoming")
-        if cluster_files:
-            newest = newest.repartitionByRange(cluster_files, *self.keys).sortWithinPartitions(*self.keys)
-        writer = newest.write
+        part = key_part(self.keys[0], self.parts)
+        touched = [r[0] for r in df.filter(F.col(self.keys[0]).isNotNull()).select(part).distinct().collect()]
+        stored = self._stored(spark, df.schema).filter(F.col(PART).isin(touched)).drop(PART).withColumn("_incoming", F.lit(0))
+        newest = latest_per_key(stored.unionByName(incoming), self.keys, ordering).drop("_incoming")
+        writer = replace_parts(newest.withColumn(PART, part), self.keys).write.mode("overwrite").partitionBy(PART)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         if self.batch_size:
-            writer = writer.option("maxRecordsPerFile", str(self.batch_size))
-        writer.parquet(f"{self.path}/{_VERSION}{(current or 0) + 1:08d}")
+            writer = writer.option("parquet.block.row.count.limit", str(self.batch_size))
+        writer.parquet(self.path)
 
 
 @dataclass(frozen=True)

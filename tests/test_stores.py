@@ -1,3 +1,7 @@
+import glob
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,14 +51,28 @@ def test_document_rankings_double_counts(spark, tmp_out):
         assert x["avg_rating"] == once[(x["list"], x["movie_id"])]["avg_rating"]
 
 
-def test_keyed_batches_of_bounded_size(spark, tmp_out):
+def test_one_file_holds_many_batches(spark, tmp_out):
+    users = tables.users(spark, data_dir("sf0.01"))
+    store = KeyedTable(keys=("user_id",), path=f"{tmp_out}/u", batch_size=100, parts=2)
+    store.upsert(users, incoming_wins=True)
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{tmp_out}/u/*/*.parquet")]
+    batches = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert len(files) <= 4 < len(batches) and max(batches) <= 100
+    assert sum(batches) == store.read(spark, USERS).count() == users.count()
+
+
+def test_a_small_load_leaves_other_parts_as_they_are(spark, tmp_out):
     users = tables.users(spark, data_dir("sf0.01"))
-    store = KeyedTable(keys=("user_id",), path=f"{tmp_out}/u", batch_size=100)
+    store = KeyedTable(keys=("user_id",), path=f"{tmp_out}/u", parts=16)
     store.upsert(users, incoming_wins=True)
-    stored = store.read(spark, USERS)
-    per_file = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
-    assert per_file <= 100
-    assert stored.count() == users.count()
+    before = set(glob.glob(f"{tmp_out}/u/*/*.parquet"))
+    load = users.filter("user_id % 100 = 7").limit(3).withColumn("age", F.lit(99)).union(spark.createDataFrame([(10**12, 1, "F", "x", "0")], USERS)).collect()
+    store.upsert(spark.createDataFrame(load, USERS), incoming_wins=True)
+    touched = {os.path.dirname(f) for f in before - set(glob.glob(f"{tmp_out}/u/*/*.parquet"))}
+    assert 0 < len(touched) <= len(load)
+    loaded = {r.user_id: tuple(r) for r in load}
+    expected = {r.user_id: tuple(r) for r in users.collect()} | loaded
+    assert normalise(store.read(spark, USERS).collect()) == normalise(expected.values())
 
 
 @pytest.mark.parametrize("files", [1, 5])
