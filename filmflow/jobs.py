@@ -8,6 +8,8 @@ and return the result as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from filmflow.functions.text import one_field, truncate_chars
 from filmflow.operators import validate
 from filmflow.operators.genres import unpivot_genres as unpivot
 from filmflow.operators.stats import user_activity as activity
-from filmflow.plans import audience, calendar, genres, ingest, logs, rankings, recommend, stores, users
+from filmflow.plans import audience, calendar, genres, ingest, logs, rankings, recommend, stores, users, views
 from filmflow.session import new_output_dir
 from filmflow.sources import catalog, layout, tables
 from filmflow.sources.delimited import write_delimited, write_lines
@@ -294,6 +296,19 @@ def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return loader.read(spark, RATING_ROWS)
 
 
+def refresh_report_views(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Save history and catalog behind persistent report views, load the landed files, and read the best movies by name.
+
+    The views are read in a session of its own, as any later user would.  Without a
+    ``database`` the run makes one with a name of its own.
+    """
+    reports = views.ReportDatabase(database or f"reports_{uuid.uuid4().hex}")
+    reports.create(*_rm(spark, base_dir))
+    reports.load_ratings(tables.rating_feed(spark, base_dir))
+    reports.load_catalog(tables.movie_lines(spark, base_dir))
+    return catalog.read_table(spark.newSession(), f"{reports.name}.best_movies")
+
+
 def rating_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.rating_rejects(tables.rating_feed(spark, base_dir))
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filmflow.sources.stores import PART, key_part, replace_parts
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -57,6 +60,24 @@ def save_table(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").saveAsTable(table)
 
 
+def save_keyed_table(df: DataFrame, table: str, key: str, parts: int) -> None:
+    """Replace a managed table with rows dealt into ``parts`` by the hash of their key, which ``replace_rows`` needs."""
+    writer = replace_parts(df.withColumn(PART, key_part(key, parts)), [key]).write.mode("overwrite").partitionBy(PART)
+    writer.option("partitionOverwriteMode", "dynamic").saveAsTable(table)
+
+
+def replace_rows(df: DataFrame, table: str, key: str, parts: int) -> None:
+    """Add rows, one for each key, to a table of ``save_keyed_table``; stored rows with these keys go.
+
+    Only the parts that hold the keys are rewritten.
+    """
+    rows = df.withColumn(PART, key_part(key, parts))
+    touched = [r[0] for r in rows.select(PART).distinct().collect()]
+    stored = df.sparkSession.table(table).filter(F.col(PART).isin(touched))
+    merged = stored.join(rows.select(key), key, "left_anti").unionByName(rows)
+    replace_parts(merged, [key]).select(*stored.columns).write.mode("overwrite").insertInto(table)
+
+
 def create_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Publish a result as a replaceable named view and return a scan of it."""
     df.createOrReplaceTempView(name)
