@@ -19,7 +19,7 @@ from filmflow.functions.text import one_field, truncate_chars
 from filmflow.operators import validate
 from filmflow.operators.genres import unpivot_genres as unpivot
 from filmflow.operators.stats import user_activity as activity
-from filmflow.plans import audience, calendar, genres, ingest, logs, rankings, recommend, stores, users, views
+from filmflow.plans import audience, calendar, genres, ingest, logs, rankings, recommend, similar, stores, users, views
 from filmflow.session import new_output_dir
 from filmflow.sources import catalog, layout, tables
 from filmflow.sources.delimited import write_delimited, write_lines
@@ -393,6 +393,10 @@ def movie_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     return recommend.recommend(model, ratings, movies, k)
 
 
+def similar_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return similar.similar_movies(*_rm(spark, base_dir), k)
+
+
 def genre_trend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return genres.genre_trend_by_year(*_rm(spark, base_dir))
 
