@@ -8,6 +8,7 @@ and return the result as a DataFrame.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from filmflow.sources import catalog, layout, tables
 from filmflow.sources.delimited import write_delimited, write_lines
 from filmflow.sources.stores import DocumentCollection, KeyedTable
 
+log = logging.getLogger(__name__)
+
 RATING_ROWS = T.StructType(
     [*schemas.RATINGS.fields, T.StructField("source_file", T.StringType()), T.StructField("ingest_ts", T.TimestampType())]
 )
@@ -393,6 +396,15 @@ def movie_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     return recommend.recommend(model, ratings, movies, k)
 
 
+def predict_latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict each user's newest rating from the earlier ones; the errors go to the log and the view ``prediction_errors``."""
+    predicted, errors = recommend.predict_latest(tables.ratings(spark, base_dir))
+    schema = "ratings long, model_error double, mean_error double"
+    catalog.create_view(spark, "prediction_errors", spark.createDataFrame([errors], schema))
+    log.info("root mean square error over %s ratings: %s by the model, %s by their mean", *errors)
+    return predicted
+
+
 def similar_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return similar.similar_movies(*_rm(spark, base_dir), k)
 

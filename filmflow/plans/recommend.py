@@ -9,10 +9,13 @@ for each user's history.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from filmflow.operators.ranking import with_global_rank
 from filmflow.operators.upsert import latest_per_key
 from filmflow.session import shared_dir
 
@@ -27,7 +30,30 @@ def training_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_key(valid, ["user_id", "movie_id"], ["rating_time", "rating"])
 
 
-def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 7):
+def _numbered(ratings: DataFrame, column: str, index: str) -> DataFrame:
+    """The distinct ids of a column with the small whole numbers that the model needs."""
+    return with_global_rank(ratings.select(column).distinct(), [F.col(column).asc()], index)
+
+
+@dataclass(frozen=True)
+class RatingModel:
+    """A fitted model, and the numbers that stand in it for user and movie ids of 64 bits."""
+
+    als: ALSModel
+    users: DataFrame
+    movies: DataFrame
+
+    def transform(self, pairs: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows with ``user_id`` and ``movie_id``; null where either was not in training."""
+        numbered = pairs.join(self.users, "user_id", "left").join(self.movies, "movie_id", "left")
+        known = F.col("user_index").isNotNull() & F.col("movie_index").isNotNull()
+        # Rows without a number may not reach the model, so they get one that it does not know.
+        numbered = numbered.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("user_index", "movie_index")}).withColumn("known", known)
+        scored = self.als.transform(numbered).withColumn("prediction", F.when(F.col("known") & ~F.isnan("prediction"), F.col("prediction").cast("double")))
+        return scored.select(*pairs.columns, "prediction")
+
+
+def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> RatingModel:
     """Fit ALS; its iterations checkpoint to the shared folder every 5 rounds to keep lineage short."""
     shared_dir(ratings.sparkSession)
     als = ALS(
@@ -35,22 +61,45 @@ def fit(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
-        userCol="user_id",
-        itemCol="movie_id",
+        userCol="user_index",
+        itemCol="movie_index",
         ratingCol="rating",
-        coldStartStrategy="drop",
+        coldStartStrategy="nan",
         nonnegative=True,
         seed=seed,
     )
-    data = training_ratings(ratings).select(
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
-        F.col("rating").cast("float").alias("rating"),
-    )
-    return als.fit(data)
+    data = training_ratings(ratings).checkpoint()
+    users, movies = _numbered(data, "user_id", "user_index"), _numbered(data, "movie_id", "movie_index")
+    numbered = data.join(users, "user_id").join(movies, "movie_id")
+    return RatingModel(als.fit(numbered.select("user_index", "movie_index", F.col("rating").cast("float").alias("rating"))), users, movies)
+
+
+def split_latest(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rating history without each user's newest rating, and those newest ones; users with a single rating stay whole."""
+    clean = training_ratings(ratings)
+    newest = clean.groupBy("user_id").agg(F.max(F.struct("rating_time", "movie_id")).alias("newest"), F.count(F.lit(1)).alias("n"))
+    held_out = newest.filter("n > 1").select("user_id", F.col("newest.movie_id").alias("movie_id"))
+    return clean.join(held_out, ["user_id", "movie_id"], "left_anti"), clean.join(held_out, ["user_id", "movie_id"], "left_semi")
+
+
+def predict_latest(ratings: DataFrame) -> tuple[DataFrame, Row]:
+    """Test the model on each user's newest rating: the predictions, and how far they are off.
+
+    The predictions have ``user_id, movie_id, rating, prediction``.  The errors are root mean
+    squares over the predicted rows: ``model_error``, and ``mean_error`` of predicting the mean
+    training rating for all of them.
+    """
+    shared_dir(ratings.sparkSession)
+    earlier, latest = split_latest(ratings)
+    earlier = earlier.checkpoint()
+    predicted = fit(earlier).transform(latest.select("user_id", "movie_id", "rating")).checkpoint()
+    mean = earlier.agg(F.avg("rating")).first()[0]
+    rms = lambda guess: F.sqrt(F.avg((guess - F.col("rating")) ** 2))
+    errors = predicted.filter("prediction is not null").agg(F.count(F.lit(1)).alias("ratings"), rms(F.col("prediction")).alias("model_error"), rms(F.lit(mean)).alias("mean_error"))
+    return predicted, errors.first()
 
 
-def recommend(model, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+def recommend(model: RatingModel, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """``user_id, rank, movie_id, movie_title, score``: top ``k`` unseen catalog movies per user.
 
     A user needs ``k`` candidates beyond those already seen.  Users are grouped by the
@@ -59,19 +108,20 @@ def recommend(model, ratings: DataFrame, movies: DataFrame, k: int = 10) -> Data
     """
     seen = ratings.filter(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
     catalog = movies.select("movie_id", "movie_title")
-    items = model.itemFactors.count()
-    uncatalogued = model.itemFactors.join(catalog, F.col("id") == F.col("movie_id"), "left_anti").count()
+    items = model.movies.count()
+    uncatalogued = model.movies.join(catalog, "movie_id", "left_anti").count()
     level = F.ceil(F.log2(F.count(F.lit(1)) + k)).cast("int").alias("level")
-    users = seen.groupBy(F.col("user_id").cast("int").alias("user_id")).agg(level)
+    users = seen.groupBy("user_id").agg(level).join(model.users, "user_id")
     levels = sorted(r["level"] for r in users.select("level").distinct().collect())
     found = None
     for n in levels:
-        recs = model.recommendForUserSubset(users.filter(F.col("level") == n).select("user_id"), min(2**n + uncatalogued, items))
+        recs = model.als.recommendForUserSubset(users.filter(F.col("level") == n).select("user_index"), min(2**n + uncatalogued, items))
         found = recs if found is None else found.union(recs)
     if found is None:
-        found = model.recommendForAllUsers(k).limit(0)
-    rows = found.select(F.col("user_id").cast("long").alias("user_id"), F.explode("recommendations").alias("r"))
-    rows = rows.select("user_id", F.col("r.movie_id").cast("long").alias("movie_id"), F.col("r.rating").alias("score"))
+        found = model.als.recommendForAllUsers(k).limit(0)
+    rows = found.select("user_index", F.explode("recommendations").alias("r"))
+    rows = rows.select("user_index", F.col("r.movie_index").alias("movie_index"), F.col("r.rating").alias("score"))
+    rows = rows.join(model.users, "user_index").join(model.movies, "movie_index").select("user_id", "movie_id", "score")
     unseen = rows.join(seen, ["user_id", "movie_id"], "left_anti").join(catalog, "movie_id")
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
     ranked = unseen.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
