@@ -358,6 +358,19 @@ def ratings_for_user(spark: SparkSession, base_dir: str, user_id: int = 3, files
     return layout.lookup(spark, path, schemas.RATINGS, "user_id", user_id)
 
 
+def ratings_awaiting_catalog(spark: SparkSession, base_dir: str, files: int = 8) -> DataFrame:
+    """Ratings of movies that only the landed catalog files add, with the movies' titles.
+
+    The ratings are saved by movie, with Bloom filters to find a user's as well.
+    """
+    path = new_output_dir(spark, "ratings_by_movie")
+    ratings, movies = _rm(spark, base_dir)
+    layout.write_clustered(ratings, path, ["movie_id", "user_id"], files, also="user_id")
+    accepted = validate.catalog_lines(tables.movie_lines(spark, base_dir)).filter(F.col("reason").isNull())
+    added = ingest.newest_catalog_lines(accepted).join(movies, "movie_id", "left_anti").select("movie_id", "movie_title")
+    return layout.lookup_all(added, path, schemas.RATINGS, "movie_id").select(*schemas.RATINGS.fieldNames(), "movie_title")
+
+
 def rankings_via_keyed_store(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_output_dir(spark, "keyed_store")
     return stores.rankings_via_keyed_store(

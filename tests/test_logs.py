@@ -115,13 +115,13 @@ def test_approx_size_quantiles_bounds(spark, scale):
                 assert any(abs(rank - target) <= tol for rank in ranks)
 
 
-@pytest.mark.parametrize("bucket", [1, 60, 7 * 86400])
-def test_sessions_independent_of_bucket_size(spark, bucket):
-    base = data_dir("odd")
-    from filmflow.sources import tables
-
-    df = logs.host_sessions(tables.access_log(spark, base), bucket_seconds=bucket)
-    assert_matches_sql(df, base, logs.HOST_SESSIONS_SQL)
+def test_a_gap_of_thirty_minutes_joins_and_one_second_more_parts(spark):
+    # Made-up log lines of one host: the second comes 1,800 s after the first, the third 1,801 s after that.
+    times = ["10:00:00", "10:30:00", "11:00:01"]
+    lines = [(f'h - - [04/Mar/2024:{t} +0000] "GET /{i} HTTP/1.1" 200 5 "-" "a"', "f", None) for i, t in enumerate(times)]
+    df = spark.createDataFrame(lines * 2, "value string, source_file string, ingest_ts timestamp").repartition(4)
+    got = sorted((str(r.session_start)[11:], str(r.session_end)[11:], r.request_count, r.distinct_urls) for r in logs.host_sessions(df).collect())
+    assert got == [("10:00:00", "10:30:00", 4, 2), ("11:00:01", "11:00:01", 2, 1)]
 
 
 def test_error_share_hours_ignore_session_time_zone(spark):

@@ -102,7 +102,7 @@ def _files_read(df, partition_column):
 
     def walk(node):
         metrics = node.metrics()
-        if node.nodeName().startswith("Scan") and metrics.contains("staticFilesNum"):
+        if node.nodeName().startswith("Scan") and partition_column in node.simpleString(100) and metrics.contains("numFiles"):
             found.append(metrics.apply("numFiles").value())
         children = node.children()
         for i in range(children.size()):
@@ -112,3 +112,44 @@ def _files_read(df, partition_column):
 
     walk(df._jdf.queryExecution().executedPlan().finalPhysicalPlan())
     return max(found)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ratings_awaiting_catalog_equal_a_full_search(spark, scale):
+    base = data_dir(scale)
+    known = {r["movie_id"] for r in pq.read_table(f"{base}/movies.parquet", columns=["movie_id"]).to_pylist()}
+    newest = {}
+    for r in jobs.ingest_movie_catalog(spark, base).select("movie_id", "movie_title", "ingest_ts").collect():
+        newest.setdefault(r.movie_id, []).append((r.ingest_ts, r.movie_title))
+    # Lines of one movie that arrive together are told apart by their whole text, so only clear cases are compared by title.
+    titles = {i: max(t[0] for t in v) for i, v in newest.items() if i not in known}
+    rows = [tuple(r.values()) for r in pq.read_table(f"{base}/ratings.parquet").to_pylist() if r["movie_id"] in titles]
+    got = jobs.ratings_awaiting_catalog(spark, base)
+    assert rows and normalise(got.drop("movie_title").collect()) == normalise(rows)
+    for r in got.select("movie_id", "movie_title").distinct().collect():
+        assert r.movie_title in [title for at, title in newest[r.movie_id] if at == titles[r.movie_id]]
+
+
+def _rows_scanned(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    while plan.children().size():
+        plan = plan.children().apply(0)
+    return plan.metrics().apply("numOutputRows").value()
+
+
+def test_lookup_by_second_key_skips_row_groups(spark, tmp_out):
+    ratings = tables.ratings(spark, data_dir("sf0.01"))
+    layout.write_clustered(ratings, f"{tmp_out}/c", ["user_id", "movie_id"], 4, also="movie_id", group_rows=500)
+    rare, n = ratings.filter("movie_id is not null").groupBy("movie_id").count().orderBy("count", "movie_id").first()
+    found = layout.lookup_also(spark, f"{tmp_out}/c", RATINGS, "movie_id", rare)
+    assert normalise(found.collect()) == normalise(ratings.filter(F.col("movie_id") == rare).collect())
+    assert n <= _rows_scanned(found) < ratings.count() / 4
+
+
+def test_lookup_of_many_keys_opens_only_their_folders(spark, tmp_out):
+    ratings = tables.ratings(spark, data_dir("sf0.01"))
+    layout.write_clustered(ratings, f"{tmp_out}/c", ["movie_id", "user_id"], 8)
+    last = ratings.agg(F.max("movie_id").alias("movie_id"))
+    found = layout.lookup_all(last, f"{tmp_out}/c", RATINGS, "movie_id")
+    assert _files_read(found, "key_range") == 1 and found.count() > 0
