@@ -163,10 +163,38 @@ def log_probabilities(gram_counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     return subtrees.mapInArrow(predicted, "key long, log_prob double")
 
 
-def score(texts: list[bytes], keys: np.ndarray, log_prob: np.ndarray, depth: int) -> np.ndarray:
-    """Natural log probability of each text with its end, from the sorted ``keys`` of its grams."""
+class Lookup:
+    """Values by key, for many keys at a time; every key asked for must be there.
+
+    Keys are kept in order of their hash, with the place where each hash begins.  That is
+    several times faster than a binary search among all of them.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.shift = np.uint64(64 - max(len(keys), 2).bit_length())
+        slots = self._slots(keys)
+        order = np.argsort(slots)
+        self.keys, self.values = keys[order], values[order]
+        counts = np.bincount(slots, minlength=1 << (64 - int(self.shift)))
+        self.begin = np.cumsum(counts) - counts
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        # Multiplying by 2 ** 64 over the golden ratio spreads neighbouring keys.
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        at = self.begin[self._slots(keys)]
+        left = np.flatnonzero(self.keys[at] != keys)
+        while len(left):
+            at[left] += 1
+            left = left[self.keys[at[left]] != keys[left]]
+        return self.values[at]
+
+
+def score(texts: list[bytes], log_prob: Lookup, depth: int) -> np.ndarray:
+    """Natural log probability of each text with its end, from that of its grams."""
     data, at, begin = _layout(texts, depth)
-    return np.add.reduceat(log_prob[np.searchsorted(keys, _keys(data, at, depth))], begin) if len(texts) else np.zeros(0)
+    return np.add.reduceat(log_prob.find(_keys(data, at, depth)), begin) if len(texts) else np.zeros(0)
 
 
 def chunks(texts: Iterator[bytes], max_bytes: int = 1 << 21) -> Iterator[list[bytes]]:

@@ -76,7 +76,8 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality measures and verdict of every document, with cutoffs learned from the labelled ones."""
     judged = quality.judge(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), LANGUAGES)
-    return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept")
+    asked = [m for m in quality.MEASURES if m not in ("n_capitals", "n_lines")]
+    return judged.select("doc_id", *asked, "base_failed", "kept", "n_capitals", "n_lines")
 
 
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ and position, so a task streams through each key's occurrences and sees the firs
 document first.  The answer is a compressed bitmap per document that says which
 lines to keep; texts never travel with the line rows.
 
-A key that fills more than ``HOT_LINES`` rows would overload its range.  Such keys
-are few; their first document comes from an aggregation that Spark combines before
+A key that fills more than ``HOT_LINES`` rows, and more than one in ``HOT_KEYS`` of all,
+would overload its range.  Such keys are few; their first document comes from an aggregation that Spark combines before
 the shuffle, and joins back to rows that Spark may split at will.
 """
 
@@ -22,6 +22,7 @@ from filmflow.llm.frames import WHITE_SPACE, saved
 
 MIN_CHARS = 10
 HOT_LINES = 100_000
+HOT_KEYS = 10_000
 _WORD_BITS = 64
 
 
@@ -44,13 +45,18 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     with a smaller id holds it too.  ``keep`` maps a block of 64 lines to a bit for
     each, 1 for lines that stay; blocks that keep all their lines are left out.
     """
-    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(_lines(F.col(text_col))).alias("pos", "line"))
+    # Hashed and split before the lines part, or it would be done again for each of them.
+    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_hash"), _lines(F.col(text_col)).alias("lines"))
+    texts = texts.select("doc", "text_hash", F.posexplode("lines").alias("pos", "line"))
     keyed = texts.filter(F.col("doc").isNotNull()).select("doc", "text_hash", "pos", line_key(F.col("line")).alias("key"))
     keyed = keyed.filter(F.char_length("key") >= min_chars)
     # Two hashes with different seeds: 128 bits, so that different lines never meet.
     lines = saved(keyed.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc", "text_hash", "pos"), "line_keys")
 
-    hot = lines.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("rows"), F.min("doc").alias("first")).filter(F.col("rows") > HOT_LINES).drop("rows")
+    # At most HOT_KEYS keys can have more rows than this, so they are broadcast.
+    many = max(HOT_LINES, lines.count() // HOT_KEYS)
+    hot = lines.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("rows"), F.min("doc").alias("first")).filter(F.col("rows") > many)
+    hot = F.broadcast(hot.drop("rows"))
     in_order = Window.partitionBy("h1", "h2").orderBy("doc", "pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     streamed = (
         lines.join(hot, ["h1", "h2"], "left_anti")

@@ -90,11 +90,9 @@ def _score_block(depth: int):
     """Scores of a block's texts, from its rows (block, row, text) and the log probabilities of its grams."""
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        keys, log_prob = known.column("key").to_numpy(), known.column("log_prob").to_numpy()
-        order = np.argsort(keys)
-        keys, log_prob = keys[order], log_prob[order]
+        log_prob = ctw.Lookup(known.column("key").to_numpy(), known.column("log_prob").to_numpy())
         lower = ((t.as_py() or "").encode().lower() for t in texts.column("text"))
-        scores = [ctw.score(some, keys, log_prob, depth) / math.log(10) for some in ctw.chunks(lower)]
+        scores = [ctw.score(some, log_prob, depth) / math.log(10) for some in ctw.chunks(lower)]
         return pa.table({"scored": texts.column("row"), "score": np.concatenate(scores)})
 
     return score
@@ -119,9 +117,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", depth
     shared = spark.sparkContext.broadcast((frequent.column("word").to_pylist(), frequent.column("n").to_pylist()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, n = shared.value
-        known = dict(zip(words, n))
-        log = {w: math.log10(c + SMOOTHING) for w, c in known.items()}
+        log = {w: math.log10(n + SMOOTHING) for w, n in zip(*shared.value)}
         block, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             out = []

@@ -31,3 +31,11 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     docs = spark.createDataFrame([(i, t, "en", "src0", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, FOLDER).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], 1), (texts[1], None), (texts[2], 7)]
+
+
+def test_a_document_left_without_words_goes(spark):
+    line = "a line that two documents hold"
+    rows = [(1, line), (2, f"{line}\n \n"), (3, f"{line}\nand words of its own"), (4, " "), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "src0", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, FOLDER).collect()}
+    assert kept == {1: line, 3: "and words of its own", 4: " ", 5: None}

@@ -59,3 +59,9 @@ def test_runs_without_python(spark, capsys):
     lines.drop_repeated_lines(spark.createDataFrame([(1, "a")], "doc_id long, text string")).explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_text_of_many_lines(spark):
+    text = "\n".join(f"line number {i}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text), (2, text + "\nand one more line")], "doc_id long, text string")
+    assert {r.doc_id: (r.n_dropped, r.text) for r in lines.drop_repeated_lines(docs).collect()} == {1: (0, text), 2: (100_000, "and one more line")}

@@ -93,7 +93,7 @@ def test_context_tree_equals_its_recursive_definition(spark, monkeypatch, depth,
     assert sum(math.exp(found[k]) for k in every_next) == pytest.approx(1, abs=1e-5)
     padded = [end * depth + t + end for t in texts]
     known = np.array(sorted(found))
-    got = ctw.score(new, known, np.array([found[k] for k in known.tolist()]), depth)
+    got = ctw.score(new, ctw.Lookup(known, np.array([found[k] for k in known.tolist()])), depth)
     assert got == pytest.approx([sequential(padded, end * depth + t + end, depth) for t in new], rel=1e-4)
 
 
