@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmflow.llm import jobs, lines, mixing, quality, simhash
-from filmflow.llm.frames import saved
+from filmflow.llm.frames import WORD_PATTERN, saved
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -22,8 +22,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that earlier documents hold; a document left without text goes too."""
-    kept = lines.drop_repeated_lines(docs.select(*COLUMNS)).filter((F.col("n_dropped") == 0) | (F.col("text") != ""))
+    """Drop lines that earlier documents hold; a document that this leaves without a word goes too."""
+    kept = lines.drop_repeated_lines(docs.select(*COLUMNS)).filter((F.col("n_dropped") == 0) | F.regexp_like("text", F.lit(WORD_PATTERN)))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
