@@ -25,6 +25,7 @@ from filmflow.session import new_output_dir
 from filmflow.sources import catalog, layout, tables
 from filmflow.sources.delimited import write_delimited, write_lines
 from filmflow.sources.stores import DocumentCollection, KeyedTable
+from filmflow.streaming.sources import read_events
 
 log = logging.getLogger(__name__)
 
@@ -291,11 +292,17 @@ def approx_distinct_raters_per_movie(spark: SparkSession, base_dir: str) -> Data
     return logs.approx_distinct_raters_per_movie(tables.ratings(spark, base_dir))
 
 
+def _landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A landing table as a stream of its files, however old they are."""
+    # The table may be one file, which the file source takes as a pattern only.
+    return read_events(spark, tables.table_path(base_dir, f"{{{name}}}"), schemas.TABLES[name], max_file_age="36500d")
+
+
 def ingest_rating_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate landed rating lines, quarantine rejects, append accepted rows, record the files."""
     root = new_output_dir(spark, "rating_ingest")
-    loader = ingest.LandingLoader(f"{root}/ratings", f"{root}/manifest")
-    loader.load(tables.rating_feed(spark, base_dir), validate.rating_lines)
+    loader = ingest.LandingLoader(f"{root}/ratings", f"{root}/checkpoint")
+    loader.load(_landed(spark, base_dir, "rating_feed"), validate.rating_lines)
     return loader.read(spark, RATING_ROWS)
 
 
@@ -319,8 +326,8 @@ def rating_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_movie_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode and validate landed catalog lines into a typed catalog table with a quarantine."""
     root = new_output_dir(spark, "catalog_ingest")
-    loader = ingest.LandingLoader(f"{root}/movies", f"{root}/manifest")
-    loader.load(tables.movie_lines(spark, base_dir), validate.catalog_lines)
+    loader = ingest.LandingLoader(f"{root}/movies", f"{root}/checkpoint")
+    loader.load(_landed(spark, base_dir, "movie_lines"), validate.catalog_lines)
     return loader.read(spark, CATALOG_ROWS)
 
 

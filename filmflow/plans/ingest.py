@@ -1,16 +1,12 @@
 """Loading landed rating and catalog files into typed tables.
 
-A load is committed in two steps: the accepted rows and the quarantined
-lines are written under a fresh load folder, and only then is the load's
-manifest (the files it took) appended.  Readers see only loads present in the
-manifest, so a load that died half-way is invisible and is simply redone by
-the next run; files already in the manifest are never loaded twice.
+The new files of a run are written under a folder of their own, which its success
+marker commits, and only then recorded as loaded.  A load that died half-way is
+invisible and is redone by the next run, and no file is loaded twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +14,7 @@ from pyspark.sql import types as T
 from filmflow.operators import validate
 from filmflow.operators.upsert import latest_per_key
 from filmflow.schemas import MOVIES, RATINGS
-from filmflow.sources import fs
+from filmflow.streaming.sinks import AVAILABLE_NOW, BatchSink, drain
 
 RATING_ROW = ["user_id", "movie_id", "rating", "rating_time", "source_file", "ingest_ts"]
 MOVIE_COLUMNS = [f.name for f in MOVIES.fields]
@@ -50,53 +46,42 @@ def catalog_rejects(lines: DataFrame) -> DataFrame:
 
 
 class LandingLoader:
-    """Loads landed line files into ``<table>/load=<id>`` with a manifest of the files taken.
+    """Loads newly landed line files into a table, each file once.
 
-    Lines are validated once: each load is one write of all checked lines,
-    split into ``outcome=accepted`` and ``outcome=rejected`` folders, so the
-    quarantine costs no second pass over the landed data.
+    Spark's file source finds the new files and its checkpoint records them, so a run
+    reads nothing that an earlier one loaded.  Lines are validated once: each load is one
+    write of all checked lines, split into ``outcome=accepted`` and ``outcome=rejected``
+    folders, so the quarantine costs no second pass over the landed data.  Table and
+    checkpoint belong together: neither can be used with another one.
     """
 
-    def __init__(self, table_path: str, manifest_path: str):
-        self.table_path = table_path
-        self.manifest_path = manifest_path
-
-    def _manifest(self, spark: SparkSession) -> DataFrame | None:
-        if not fs.exists(spark, self.manifest_path):
-            return None
-        return spark.read.schema("source_file string, load_id string").parquet(self.manifest_path)
+    def __init__(self, table_path: str, checkpoint_path: str):
+        self.table = BatchSink(table_path)
+        self.checkpoint_path = checkpoint_path
 
-    def load(self, landed: DataFrame, check) -> str:
-        """Validate the not-yet-loaded files of ``landed`` with ``check`` and commit them as one load.
+    def load(self, landed: DataFrame, check) -> None:
+        """Validate the new files of the stream ``landed`` with ``check`` and commit their lines.
 
         ``check`` returns the lines with their typed fields and a ``reason``
         that is null for accepted lines.
         """
-        spark = landed.sparkSession
-        manifest = self._manifest(spark)
-        new_lines = landed if manifest is None else landed.join(manifest.select("source_file"), "source_file", "left_anti")
-        load_id = uuid.uuid4().hex
-        checked = check(new_lines).withColumn(
-            "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-        )
-        checked.write.partitionBy("outcome").parquet(f"{self.table_path}/load={load_id}")
-        new_lines.select("source_file").distinct().withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(
-            self.manifest_path
+        outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+
+        def commit(lines: DataFrame, batch_id: int) -> None:
+            self.table.write(check(lines).withColumn("outcome", outcome), batch_id, partition_by="outcome")
+
+        drain(
+            landed.writeStream.foreachBatch(commit)
+            .option("checkpointLocation", self.checkpoint_path)
+            .trigger(**AVAILABLE_NOW)
+            .start()
         )
-        return load_id
 
     def _read(self, spark: SparkSession, schema, outcome: str) -> DataFrame:
         if isinstance(schema, str):
             schema = T.StructType.fromDDL(schema)
-        manifest = self._manifest(spark)
-        if manifest is None or not fs.exists(spark, self.table_path):
-            return spark.createDataFrame([], schema)
-        # The folders are read as columns, so that a load without rows of this outcome is simply empty.
-        folders = [T.StructField("load", T.StringType()), T.StructField("outcome", T.StringType())]
-        rows = spark.read.schema(T.StructType([*schema.fields, *folders])).parquet(self.table_path)
-        rows = rows.filter(F.col("outcome") == outcome).withColumnRenamed("load", "load_id")
-        committed = manifest.select("load_id").distinct()
-        return rows.join(committed, "load_id", "left_semi").select(*schema.fieldNames())
+        rows = self.table.read(spark, T.StructType([*schema.fields, T.StructField("outcome", T.StringType())]))
+        return rows.filter(F.col("outcome") == outcome).select(*schema.fieldNames())
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """Accepted rows of committed loads only."""

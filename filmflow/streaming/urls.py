@@ -2,19 +2,11 @@
 
 Each event counts at its arrival time truncated to the second; unparseable
 lines count under a null URL; heartbeat events (null ``value``) move the
-watermark but are never counted.  Two implementations are provided:
-
-* ``start_windows_incremental`` (used by the scheduled jobs): per-second
-  counts are Spark state, and each micro-batch turns the seconds that just
-  closed into the windows they complete (``filmflow.streaming.windows``).
-  Only a few minutes of per-second counts are ever held, and the work
-  follows the number of (window, URL) rows that hold requests.
-* ``sliding_url_counts`` / ``start_sliding_counts`` / ``start_trending``: the
-  purely declarative form, two chained stateful aggregations (per second,
-  then per sliding window) in append mode.  Exact, but every window row
-  passes through the state store, which dominates its cost on busy logs.
-
-Either way a window is emitted once, after the watermark has passed its end.
+watermark but are never counted.  Per-second counts are Spark state, and each
+micro-batch turns the seconds that just closed into the windows they complete
+(``filmflow.streaming.windows``).  Only a few minutes of per-second counts are
+ever held, and the work follows the number of (window, URL) rows that hold
+requests.  A window is emitted once, after the watermark has passed its end.
 """
 
 from __future__ import annotations
@@ -27,7 +19,6 @@ from filmflow.functions import weblog
 from filmflow.streaming.sinks import AVAILABLE_NOW, BatchSink, drain, state_partitions
 from filmflow.streaming.windows import IncrementalWindows, closed_second_counts
 
-COUNT_COLUMNS = ["window_start", "window_end", "url", "request_count"]
 TRENDING_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -39,32 +30,6 @@ TRENDING_SCHEMA = T.StructType(
 )
 
 
-def sliding_url_counts(
-    events: DataFrame,
-    window: str = "300 seconds",
-    slide: str = "1 second",
-    time_col: str = "ingest_ts",
-    delay: str = "5 seconds",
-) -> DataFrame:
-    """Streaming counts per (window, url); append mode emits closed windows only."""
-    tagged = events.withWatermark(time_col, delay).select(
-        F.col(time_col).alias("_t"),
-        weblog.line_url(F.col("value")).alias("url"),
-        F.col("value").isNotNull().alias("_real"),
-    )
-    # Heartbeats count zero: they move the watermark but never make a count
-    # positive.  Filtering them by a key would be pushed down to the scan.
-    per_second = tagged.groupBy(F.window("_t", "1 second").alias("_second"), "url").agg(
-        F.count(F.when(F.col("_real"), F.lit(1))).alias("_n")
-    )
-    windows = per_second.groupBy(F.window(F.col("_second"), window, slide).alias("_w"), "url").agg(
-        F.sum("_n").alias("request_count")
-    )
-    return windows.filter(F.col("request_count") > 0).select(
-        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "url", "request_count"
-    )
-
-
 def top_urls(counts: DataFrame, k: int = 10) -> DataFrame:
     """The k largest counts of each window; ties by URL ascending, null last."""
     order = Window.partitionBy("window_start").orderBy(F.col("request_count").desc(), F.col("url").asc_nulls_last())
@@ -73,63 +38,6 @@ def top_urls(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def start_sliding_counts(
-    events: DataFrame,
-    output: str,
-    checkpoint: str,
-    state_partitions_n: int | None = None,
-    trigger: dict | None = None,
-    **kw,
-):
-    """Write closed-window counts to Parquet files (exactly once via the file sink's log)."""
-    spark = events.sparkSession
-    with state_partitions(spark, state_partitions_n):
-        return (
-            sliding_url_counts(events, **kw)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", output)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW))
-            .start()
-        )
-
-
-def start_trending(
-    events: DataFrame,
-    output: str,
-    checkpoint: str,
-    k: int = 10,
-    state_partitions_n: int | None = None,
-    trigger: dict | None = None,
-    **kw,
-):
-    """Rank each closed window's URLs in the micro-batch that closes it; idempotent per batch."""
-    spark = events.sparkSession
-    sink = BatchSink(output)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        sink.write(top_urls(batch, k), batch_id)
-
-    with state_partitions(spark, state_partitions_n):
-        return (
-            sliding_url_counts(events, **kw)
-            .writeStream.outputMode("append")
-            .foreachBatch(publish)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW))
-            .start()
-        )
-
-
-def run_sliding_counts(events: DataFrame, output: str, checkpoint: str, **kw) -> None:
-    drain(start_sliding_counts(events, output, checkpoint, **kw))
-
-
-def run_trending(events: DataFrame, output: str, checkpoint: str, **kw) -> None:
-    drain(start_trending(events, output, checkpoint, **kw))
-
-
 def read_trending(spark, output: str) -> DataFrame:
     return BatchSink(output).read(spark, TRENDING_SCHEMA).drop("_batch")
 
@@ -196,12 +104,13 @@ def start_windows_incremental(
         )
 
 
-def run_trending_incremental(events: DataFrame, output: str, checkpoint: str, k: int = 10, **kw) -> None:
-    drain(start_windows_incremental(events, output, checkpoint, k=k, **kw))
+def run_trending_incremental(events: DataFrame, output: str, checkpoint: str, k: int = 10, allow_late: bool = False, **kw) -> int:
+    """Consume what has landed; returns the number of late rows, which fail the run unless ``allow_late`` is set."""
+    return drain(start_windows_incremental(events, output, checkpoint, k=k, **kw), allow_late)
 
 
-def run_sliding_counts_incremental(events: DataFrame, output: str, checkpoint: str, **kw) -> None:
-    drain(start_windows_incremental(events, output, checkpoint, k=None, **kw))
+def run_sliding_counts_incremental(events: DataFrame, output: str, checkpoint: str, allow_late: bool = False, **kw) -> int:
+    return drain(start_windows_incremental(events, output, checkpoint, k=None, **kw), allow_late)
 
 
 def read_window_counts(spark, output: str) -> DataFrame:

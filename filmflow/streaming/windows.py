@@ -12,6 +12,8 @@ the query.  Stage two runs per micro-batch on those closed seconds:
   ``w = s + 1``.  Summing these change points per key and expanding only the
   runs with a positive count produces one row per (window, key) that holds
   events - the output - instead of ``size`` copies of every input second.
+  The sums are taken within blocks of window starts, so that a key with
+  requests in every second is spread over many tasks.
 * The only state carried between batches is the last ``size - 1`` seconds of
   counts plus a zero row marking ``M``, written per batch id.  The state of
   batch ``b`` is written before its output, and a batch whose output is
@@ -26,6 +28,8 @@ from pyspark.sql import types as T
 
 from filmflow.streaming.sinks import BatchSink
 
+BLOCK_SECONDS = 3600
+
 SECONDS = T.StructType(
     [
         T.StructField("second", T.LongType()),
@@ -50,27 +54,33 @@ def closed_second_counts(events: DataFrame, key: F.Column, counted: F.Column, ti
 
 
 def window_runs(seconds: DataFrame, size: int, lo: int | None, hi: int) -> DataFrame:
-    """``window_start (epoch s), key, count`` for windows in ``[lo, hi]`` with a positive count."""
-    deltas = seconds.select(
-        "key",
-        F.explode(
-            F.array(
-                F.struct((F.col("second") - (size - 1)).alias("w"), F.col("n").alias("d")),
-                F.struct((F.col("second") + 1).alias("w"), (-F.col("n")).alias("d")),
-            )
-        ).alias("c"),
-    ).groupBy("key", F.col("c.w").alias("w")).agg(F.sum("c.d").alias("d"))
-    by_key = Window.partitionBy("key").orderBy("w")
-    runs = deltas.select(
+    """``window_start (epoch s), key, count`` for windows in ``[lo, hi]`` with a positive count.
+
+    Windows are worked out in blocks of ``BLOCK_SECONDS`` starts (at least ``size``), each from
+    the seconds that reach into it alone, so no task orders more than one block of a busy key.
+    """
+    block_size = max(BLOCK_SECONDS, size)
+    s, n = F.col("second"), F.col("n")
+    first = F.greatest(s - (size - 1), F.lit(lo)) if lo is not None else s - (size - 1)
+    last = F.least(s, F.lit(hi))
+    held = seconds.filter(n > 0).select("key", n, first.alias("a"), last.alias("b")).filter("a <= b")
+    # A second reaches into one block of window starts or two.
+    block = F.explode(F.sequence(F.floor(F.col("a") / block_size), F.floor(F.col("b") / block_size))).alias("block")
+    pieces = held.select("key", "n", "a", "b", block).select(
+        "key", "block", "n", F.greatest("a", F.col("block") * block_size).alias("a"), F.least("b", (F.col("block") + 1) * block_size - 1).alias("b")
+    )
+    changes = pieces.select(
+        "key", "block", F.explode(F.array(F.struct(F.col("a").alias("w"), n.alias("d")), F.struct((F.col("b") + 1).alias("w"), (-n).alias("d")))).alias("c")
+    ).select("key", "block", "c.*")
+    in_block = Window.partitionBy("key", "block").orderBy("w")
+    # Of several changes at one start, only the last has a run of windows after it.
+    runs = changes.select(
         "key",
         "w",
-        F.sum("d").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
-        F.lead("w").over(by_key).alias("next_w"),
-    ).filter((F.col("count") > 0) & F.col("next_w").isNotNull())
-    start = F.col("w") if lo is None else F.greatest(F.col("w"), F.lit(lo))
-    end = F.least(F.col("next_w") - 1, F.lit(hi))
-    runs = runs.select("key", "count", start.alias("_a"), end.alias("_b")).filter(F.col("_a") <= F.col("_b"))
-    return runs.select(F.explode(F.sequence("_a", "_b")).alias("window_start"), "key", "count")
+        F.sum("d").over(in_block.rangeBetween(Window.unboundedPreceding, 0)).alias("count"),
+        F.lead("w").over(in_block).alias("next_w"),
+    ).filter((F.col("count") > 0) & (F.col("next_w") > F.col("w")))
+    return runs.select(F.explode(F.sequence(F.col("w"), F.col("next_w") - 1)).alias("window_start"), "key", "count")
 
 
 class IncrementalWindows:
@@ -107,6 +117,8 @@ class IncrementalWindows:
             spark.createDataFrame([(horizon, None, 0)], SECONDS)
         )
         self.state.write(new_tail, batch_id)
+        if prev_id is not None:  # a replay of this batch starts from the previous state, never from an older one
+            self.state.remove_before(spark, prev_id)
         lo = None if horizon_prev is None else horizon_prev - (self.size - 2)
         hi = horizon - (self.size - 1)
         if lo is not None and hi < lo:

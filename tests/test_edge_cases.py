@@ -8,7 +8,7 @@ from filmflow import jobs, schemas
 from filmflow.operators import validate
 from filmflow.plans import ingest, logs, recommend
 from filmflow.sources import catalog, delimited, layout
-from filmflow.streaming import status
+from filmflow.streaming import sources, status
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -20,14 +20,20 @@ def feed(spark, *lines):
     return spark.createDataFrame([(value, name, None) for name, value in lines], FEED)
 
 
+def landed(spark, folder):
+    return sources.read_events(spark, folder, schemas.RATING_FEED)
+
+
 def test_loads_with_only_good_or_only_bad_lines(spark, tmp_out):
     good, bad = ("a", "1\t2\t3\t4"), ("b", "junk")
     for name, lines, counts in (("good", [good], (1, 0)), ("bad", [bad], (0, 1)), ("none", [], (0, 0))):
-        loader = ingest.LandingLoader(f"{tmp_out}/{name}", f"{tmp_out}/{name}-manifest")
-        loader.load(feed(spark, *lines), validate.rating_lines)
+        loader = ingest.LandingLoader(f"{tmp_out}/{name}", f"{tmp_out}/{name}-checkpoint")
+        feed(spark, *lines).write.parquet(f"{tmp_out}/{name}-landed/first")
+        loader.load(landed(spark, f"{tmp_out}/{name}-landed/*"), validate.rating_lines)
         assert (loader.read(spark, jobs.RATING_ROWS).count(), loader.read_rejects(spark, f"{FEED}, reason string").count()) == counts
-    loader.load(feed(spark, good, bad), validate.rating_lines)
-    loader.load(feed(spark, good, bad, ("c", "5\t6\t1\t7")), validate.rating_lines)
+    for name, lines in (("second", [good, bad]), ("third", [("c", "5\t6\t1\t7")])):
+        feed(spark, *lines).write.parquet(f"{tmp_out}/none-landed/{name}")
+        loader.load(landed(spark, f"{tmp_out}/none-landed/*"), validate.rating_lines)
     assert sorted(r.user_id for r in loader.read(spark, jobs.RATING_ROWS).collect()) == [1, 5]
 
 

@@ -1,12 +1,17 @@
 import datetime as dt
+import glob
+import os
 import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from filmflow import jobs
+from filmflow import jobs, schemas
+from filmflow.operators import validate
 from filmflow.plans import ingest
+from filmflow.sources import tables
+from filmflow.streaming.sources import read_events
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql, normalise
 
@@ -52,21 +57,27 @@ def test_rating_validation_examples(spark):
     assert ingest.accepted_ratings(df).count() == sum(lines.values())
 
 
-def test_rerun_loads_no_file_twice(spark, tmp_out):
-    base = data_dir("sf0.001")
-    from filmflow.sources import tables
+def test_rerun_reads_only_new_files(spark, tmp_out):
+    feed = tables.rating_feed(spark, data_dir("sf0.001"))
+    loader = ingest.LandingLoader(f"{tmp_out}/t", f"{tmp_out}/c")
 
-    from filmflow.operators import validate
+    def load():
+        loader.load(read_events(spark, f"{tmp_out}/landed", schemas.RATING_FEED), validate.rating_lines)
+        rejects = loader.read_rejects(spark, "value string, source_file string, ingest_ts timestamp, reason string")
+        assert rejects.filter("reason IS NULL").count() == 0
+        return loader.read(spark, jobs.RATING_ROWS).count(), rejects.count()
 
-    loader = ingest.LandingLoader(f"{tmp_out}/t", f"{tmp_out}/m")
-    feed = tables.rating_feed(spark, base)
-    loader.load(feed, validate.rating_lines)
-    first = loader.read(spark, jobs.RATING_ROWS).count()
-    rejects = loader.read_rejects(spark, "value string, source_file string, ingest_ts timestamp, reason string")
-    loader.load(feed, validate.rating_lines)
-    assert loader.read(spark, jobs.RATING_ROWS).count() == first
-    assert first + rejects.count() == feed.count()
-    assert rejects.filter("reason IS NULL").count() == 0
+    feed.coalesce(1).write.parquet(f"{tmp_out}/landed")
+    first = load()
+    assert sum(first) == feed.count() and load() == first
+    # A run that opened the loaded file again would fail on it.
+    (old,) = glob.glob(f"{tmp_out}/landed/*.parquet")
+    modified = os.stat(old).st_mtime
+    with open(old, "wb") as f:
+        f.write(b"not a table")
+    os.utime(old, (modified, modified))
+    feed.limit(0).union(spark.createDataFrame([("1\t2\t3\t4", "new", None)], schemas.RATING_FEED)).coalesce(1).write.mode("append").parquet(f"{tmp_out}/landed")
+    assert load() == (first[0] + 1, first[1])
 
 
 def _catalog_brute_force(base):
@@ -130,8 +141,6 @@ def test_upsert_movie_catalog_against_brute_force(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_upsert_ratings_keyed_against_brute_force(spark, scale):
     base = data_dir(scale)
-    from filmflow.sources import tables
-
     best = {}
     for r in pq.read_table(f"{base}/ratings.parquet").to_pylist():
         if None in r.values():

@@ -1,11 +1,12 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from filmflow import schemas
 from filmflow.sources import fs
-from filmflow.streaming import ingest, relay, sources, status, urls
+from filmflow.streaming import ingest, relay, sinks, sources, status, urls
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -36,10 +37,10 @@ def test_window_edges_and_bad_lines(spark, tmp_out):
         ("also junk", "f", T0 + dt.timedelta(seconds=20)),
     ]
     _drop(spark, spool, rows)
-    sources.write_heartbeat(spark, spool, T0 + dt.timedelta(seconds=2000))
+    sources.write_heartbeat(spark, spool, [T0 + dt.timedelta(seconds=s) for s in (2000, 2010)])
     events = sources.read_events(spark, spool)
-    urls.run_sliding_counts(events, f"{tmp_out}/out", f"{tmp_out}/ck", state_partitions_n=2)
-    got = spark.read.parquet(f"{tmp_out}/out")
+    urls.run_sliding_counts_incremental(events, f"{tmp_out}/out", f"{tmp_out}/ck", state_partitions_n=2)
+    got = urls.read_window_counts(spark, f"{tmp_out}/out")
     first = {r.url: r.request_count for r in got.filter(F.col("window_start") == T0).collect()}
     assert first == {"/a": 2, None: 2}
     assert got.filter(F.col("request_count") <= 0).count() == 0
@@ -51,8 +52,8 @@ def test_trending_ranks_ties_by_url_nulls_last(spark, tmp_out):
     os.makedirs(spool)
     rows = [(_line(u), "f", T0) for u in ["/b", "/a", "/c", "/c"]] + [("junk", "f", T0)]
     _drop(spark, spool, rows)
-    sources.write_heartbeat(spark, spool, T0 + dt.timedelta(seconds=1000))
-    urls.run_trending(sources.read_events(spark, spool), f"{tmp_out}/out", f"{tmp_out}/ck", k=3, state_partitions_n=2)
+    sources.write_heartbeat(spark, spool, [T0 + dt.timedelta(seconds=s) for s in (1000, 1010)])
+    urls.run_trending_incremental(sources.read_events(spark, spool), f"{tmp_out}/out", f"{tmp_out}/ck", k=3, state_partitions_n=2)
     got = urls.read_trending(spark, f"{tmp_out}/out").filter(F.col("window_start") == T0).orderBy("rank").collect()
     assert [(r["rank"], r.url, r.request_count) for r in got] == [(1, "/c", 2), (2, "/a", 1), (3, "/b", 1)]
 
@@ -146,6 +147,9 @@ def test_incremental_windows_match_brute_force_over_many_batches(spark, tmp_out)
         for r in urls.read_window_counts(spark, out).collect()
     }
     assert got == dict(_brute_windows(events))
+    # Each run leaves its last two states at most.
+    runs = len(chunks) // 4 + 1
+    assert len(os.listdir(f"{ck}/window_state")) <= 2 * runs
 
 
 def test_incremental_trending_edges(spark, tmp_out):
@@ -188,3 +192,19 @@ def test_text_spool_tags_lines_with_file_and_arrival(spark, tmp_out):
     assert sorted(r.value for r in rows) == ["first", "second"]
     assert all(r.source_file.endswith("/spool/a.log") for r in rows)
     assert {r.ingest_ts.replace(tzinfo=dt.timezone.utc).timestamp() for r in rows} == {1_700_000_000}
+
+
+def test_late_lines_are_reported(spark, tmp_out):
+    spool = f"{tmp_out}/spool"
+    os.makedirs(spool)
+    args = f"{tmp_out}/out", f"{tmp_out}/ck"
+
+    def run(*seconds, **kw):
+        _drop(spark, spool, [(_line("/a"), "f", T0 + dt.timedelta(seconds=s)) for s in seconds])
+        return urls.run_sliding_counts_incremental(sources.read_events(spark, spool), *args, state_partitions_n=2, **kw)
+
+    assert run(0, 100) == 0
+    assert run(97, 110) == 0  # within the delay
+    assert run(50, 120, allow_late=True) == 1
+    with pytest.raises(sinks.LateRowsError, match="1 rows"):
+        run(60, 130)
