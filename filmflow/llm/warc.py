@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import html
 import json
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,11 +27,13 @@ COLUMNS = "record_id string, warc_type string, refers_to string, target_uri stri
 # Headers of the response that its derivatives repeat.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID", "WARC-IP-Address")
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.I | re.S)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|title|head|body|article|section|nav|header|footer|pre|blockquote)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
-_LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Elements whose content is not shown, and those that start and end a line.
+_HIDDEN = frozenset(("script", "style", "noscript", "template"))
+_BLOCKS = frozenset(
+    "p div br li ul ol tr table h1 h2 h3 h4 h5 h6 title head body article section nav header footer pre blockquote".split()
+)
+_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_FOLD = re.compile(rb"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
@@ -48,9 +50,16 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _headers(lines: list[bytes]) -> dict[str, str | list[str]]:
+def _split_head(data: bytes) -> tuple[bytes, bytes, bytes | None]:
+    """First line, other header lines and what follows them (null if they do not end); some servers end lines with bare line feeds."""
+    end = _BLANK_LINE.search(data)
+    first, _, lines = (data[: end.start()] if end else data).partition(b"\n")
+    return first.rstrip(b"\r"), lines, data[end.end() :] if end else None
+
+
+def _headers(lines: bytes) -> dict[str, str | list[str]]:
     found: dict[str, list[str]] = {}
-    for line in lines:
+    for line in _FOLD.sub(b" ", lines).split(b"\n"):
         name, colon, value = line.decode("utf-8", "replace").partition(":")
         if colon:
             found.setdefault(name.strip(), []).append(value.strip())
@@ -123,9 +132,8 @@ def _undo_all(codings: list[str], body: bytes) -> bytes:
 
 def parse_record(data: bytes) -> Record | None:
     """Read one record; null when the data do not start like one or end within its headers."""
-    head, end, block = data.partition(b"\r\n\r\n")
-    first, *lines = head.split(b"\r\n")
-    if not end or not first.startswith(b"WARC/"):
+    first, lines, block = _split_head(data)
+    if block is None or not first.startswith(b"WARC/"):
         return None
     headers = _headers(lines)
     length = header(headers, "Content-Length", "")
@@ -137,11 +145,57 @@ def write_record(headers: dict[str, str], block: bytes) -> bytes:
     return b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def text_of(page: str) -> str:
-    """The visible text of an HTML page, one line for each block of it."""
-    visible = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page.replace("\n", " "))))
-    lines = (" ".join(line.split()) for line in html.unescape(visible).split("\n"))
-    return "\n".join(line for line in lines if line)
+class Page(HTMLParser):
+    """What a reader sees of an HTML page: its lines of text, its title and its links."""
+
+    def __init__(self, source: str):
+        super().__init__()
+        self.links: list[str] = []
+        self._shown: list[str] = []
+        self._titles: list[list[str]] = []
+        self._hidden: list[str] = []
+        self._in_title = False
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _HIDDEN:
+            self._hidden.append(tag)
+        elif tag in _BLOCKS and not self._hidden:
+            self._shown.append("\n")
+        if tag == "title":
+            self._in_title = True
+            self._titles.append([])
+        elif tag == "a":
+            self.links += [value or "" for name, value in attrs if name == "href"][:1]
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in self._hidden:
+            while self._hidden.pop() != tag:
+                pass
+        elif tag in _BLOCKS and not self._hidden:
+            self._shown.append("\n")
+        if tag == "title":
+            self._in_title = False
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)  # HTML ignores the slash of "<div/>"
+
+    def handle_data(self, data: str) -> None:
+        if not self._hidden:
+            self._shown.append(data.replace("\n", " "))
+            if self._in_title:
+                self._titles[-1].append(data)
+
+    @property
+    def title(self) -> str | None:
+        return " ".join("".join(self._titles[0]).split()) if self._titles else None
+
+    @property
+    def text(self) -> str:
+        """The visible text, one line for each block of the page."""
+        lines = (" ".join(line.split()) for line in "".join(self._shown).split("\n"))
+        return "\n".join(line for line in lines if line)
 
 
 def _decode(payload: bytes, content_type: str) -> str:
@@ -155,12 +209,11 @@ def _decode(payload: bytes, content_type: str) -> str:
 def derive(response: Record) -> Iterator[tuple]:
     """The metadata and conversion records of one response, as rows of ``COLUMNS``."""
     source_id = header(response.headers, "WARC-Record-ID", "")
-    head, _, body = response.block.partition(b"\r\n\r\n")
-    status, *lines = head.split(b"\r\n")
+    status, lines, body = _split_head(response.block)
+    body = body or b""
     http = _headers(lines)
     payload = _undo_all(_values(http, "Transfer-Encoding"), body)
-    page = _decode(_undo_all(_values(http, "Content-Encoding"), payload), header(http, "Content-Type", ""))
-    title = _TITLE.search(page)
+    page = Page(_decode(_undo_all(_values(http, "Content-Encoding"), payload), header(http, "Content-Type", "")))
     payload_digest = header(response.headers, "WARC-Payload-Digest") or digest(payload)
     about = {
         "warc_headers": response.headers,
@@ -169,12 +222,12 @@ def derive(response: Record) -> Iterator[tuple]:
         "payload_digest": payload_digest,
         # Some crawlers take the digest before they undo the transfer coding.
         "payload_digest_holds": payload_digest in (digest(payload), digest(body)),
-        "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": [html.unescape("".join(groups)) for groups in _LINK.findall(page)],
+        "title": page.title,
+        "links": page.links,
     }
     made = (
         ("metadata", "application/json", json.dumps(about, ensure_ascii=False).encode()),
-        ("conversion", "text/plain; charset=utf-8", text_of(page).encode()),
+        ("conversion", "text/plain; charset=utf-8", page.text.encode("utf-8", "replace")),
     )
     for kind, media_type, block in made:
         # The id follows from the source, so a repeated or retried run names the record alike.
