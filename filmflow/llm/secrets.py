@@ -1,7 +1,7 @@
 """Finding leaked credentials, with a random forest to remove false positives.
 
-Long strings with digits in them are candidates: keys and passwords, but also
-checksums, file paths and identifiers.  So is whatever follows a credential name such as
+Long strings that hold digits or capitals within are candidates: keys and passwords, but
+also checksums, file paths and identifiers.  So is whatever follows a credential name such as
 ``password`` or ``api_key``, however short and of whatever characters.  A forest trained on labelled findings tells
 them apart by the candidate's length, its changes between kinds of characters, how
 much of it is made of dictionary words, the path it looks like and the one its
@@ -28,12 +28,15 @@ HASHED_WORDS = 128
 DICTIONARY_MIN_COUNT = 100
 
 _CANDIDATE = r"[A-Za-z0-9+/_=.-]{%d,}" % MIN_LENGTH
+# Without digits, only unbroken runs of letters with a capital after the first one; the rest are words and names.
+_LIKE_KEY = r"[0-9]|^(?=[A-Za-z+/]++=*$).[^A-Z]*[A-Z]"
 # A credential name at the end of a word or identifier part, as in ``AWS_SECRET_ACCESS_KEY`` or ``apiKey``.
 _NAME = (
     r"(?:(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|credential|token|(?:api|access|private)key)"
     r"|(?<![A-Za-z])(?i:key|pass)|(?<=[a-z])(?:Key|Pass))(?i:s?)(?![A-Za-z])"
 )
-_NAME_END = r"""[\w.\[\]-]{0,64}[\\"')\]]{0,4}"""
+# The rest of the identifier; another name in it starts a match of its own, so long identifiers are read once.
+_NAME_END = rf"""(?:(?!{_NAME})[\w.\[\]-])*+[\\"')\]]{{0,4}}"""
 _SIGN = r"(?:=>|:=|[:=]{1,3})"
 # Quoted values are taken whole, others up to a separator.
 _VALUE = r"""(\\?"[^"]+"|'[^']+'|[^\s"'&,;]+)"""
@@ -41,7 +44,9 @@ _IN_WORD = _NAME + _NAME_END + _SIGN + _VALUE
 # A line feed marks where the word ends whose value goes on, or where the value's word begins.
 _GOES_ON = _NAME + _NAME_END + _SIGN + r"""(\\?"[^"\n]*\n[^"]*"|'[^'\n]*\n[^']*')"""
 _NEXT_WORD = _NAME + _NAME_END + rf"(?: ?(?:{_SIGN}|is|was))?\n{_SIGN}?+(?!(?:is|was) ){_VALUE}"
-PHRASE_WORDS = 16  # a quoted value is followed over so many further words
+# A quoted value that its word does not end; it is looked for in ever more of the words that follow.
+_OPENED = r"""(?:^|[:=>])\\?%s[^%s]*$"""
+PHRASE_WORDS = (16, 256, 4096, 65_536)
 _NUMBERS = ["length", "changes", "digits", "coverage", "slashes", "dots"]
 
 
@@ -55,10 +60,17 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> Da
     """Possible secrets: ``id``, ``position`` (word number), ``part`` (number within the word), ``value``, ``near`` (the words beside it) and ``path``."""
     words, named = F.col("words"), F.col("named")
 
+    def up_to_quote(at: Column, quote: str) -> Column:
+        """The words after ``at``, at least as far as the next one with a quote."""
+        after = [F.array_join(F.slice(words, at + 2, n), " ") for n in (*PHRASE_WORDS, F.size(words))]
+        return F.coalesce(*(F.when(F.contains(some, F.lit(quote)), some) for some in after), F.lit(""))
+
     def values(x: Column) -> Column:
         word, at = x["word"], x["at"]
-        long = F.filter(F.regexp_extract_all(word, F.lit(_CANDIDATE), F.lit(0)), lambda v: F.regexp_like(v, F.lit("[0-9]")))
-        rest = F.array_join(F.slice(words, at + 2, PHRASE_WORDS), " ")
+        long = F.filter(F.regexp_extract_all(word, F.lit(_CANDIDATE), F.lit(0)), lambda v: F.regexp_like(v, F.lit(_LIKE_KEY)))
+        rest = F.when(F.regexp_like(word, F.lit(_OPENED % ('"', '"'))), up_to_quote(at, '"')).when(
+            F.regexp_like(word, F.lit(_OPENED % ("'", "'"))), up_to_quote(at, "'")
+        ).otherwise("")
         before = F.concat_ws(" ", F.get(words, at - 2), F.get(words, at - 1))
         after_name = F.concat(
             F.regexp_extract_all(word, F.lit(_IN_WORD), F.lit(1)),
@@ -119,11 +131,11 @@ def find_secrets(
     rows give repeated findings.  Unless both secrets and others are labelled, nothing can be
     learned: the probability is null and every candidate counts as a secret.
     """
-    found = _features(candidates(docs, id_col, text_col, path_col), words)
+    found = _features(saved(candidates(docs, id_col, text_col, path_col), "secret_candidates"), words)
     hashed_near = HashingTF(inputCol="near", outputCol="near_hashed", numFeatures=HASHED_WORDS)
     hashed_path = HashingTF(inputCol="path_parts", outputCol="path_hashed", numFeatures=HASHED_WORDS)
     together = VectorAssembler(inputCols=[*_NUMBERS, "near_hashed", "path_hashed"], outputCol="features")
-    rows = saved(found.select("id", "position", "part", "value", "near", "path_parts", *_NUMBERS), "secret_candidates")
+    rows = saved(found.select("id", "position", "part", "value", "near", "path_parts", *_NUMBERS), "secret_features")
     rows = together.transform(hashed_path.transform(hashed_near.transform(rows)))
 
     labels = labelled.filter("is_secret is not null").groupBy(F.col(id_col).alias("id"), "value").agg(F.max("is_secret").cast("double").alias("label"))
