@@ -53,7 +53,8 @@ def import_table(
 ) -> DataFrame:
     """Copy a table to headerless CSV at ``path`` (nulls as empty fields) and return the files read back."""
     rows = read_table(spark, url, table, properties, **split).select(*[f.name for f in schema.fields])
-    rows.write.csv(path, header=False, nullValue="", emptyValue="")
+    # Without these settings the writer strips the outer spaces of text.
+    rows.write.csv(path, header=False, nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return spark.read.csv(path, schema=schema, header=False)
 
 
@@ -67,7 +68,8 @@ def export_table(
     batch_size: int = 1000,
 ) -> None:
     """Append rows to a database table with ``writers`` parallel connections."""
-    writer = df.coalesce(writers).write.format("jdbc").option("url", url).option("dbtable", table)
+    # A shuffle, so that few connections do not slow down the work before them.
+    writer = df.repartition(writers).write.format("jdbc").option("url", url).option("dbtable", table)
     writer = writer.option("batchsize", str(batch_size)).option("numPartitions", str(writers))
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from filmflow import jobs, schemas
 from filmflow.operators import validate
 from filmflow.plans import ingest, logs, recommend
-from filmflow.sources import catalog, delimited, layout
+from filmflow.sources import catalog, delimited, jdbc, layout
 from filmflow.streaming import sources, status
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
@@ -55,6 +55,13 @@ def test_text_is_written_unchanged(spark, tmp_out):
     assert [r.title for r in spark.table("edges.export").orderBy("id").collect()] == titles[:2]
 
 
+def test_imported_text_keeps_its_spaces(spark, tmp_out, monkeypatch):
+    rows = spark.createDataFrame([(1, " pad, "), (2, 'a "b" '), (3, None)], "id long, title string")
+    monkeypatch.setattr(jdbc, "read_table", lambda *args, **split: rows)
+    copied = jdbc.import_table(spark, "jdbc:none", "titles", f"{tmp_out}/csv", rows.schema)
+    assert [tuple(r) for r in copied.orderBy("id").collect()] == [(1, " pad, "), (2, 'a "b" '), (3, None)]
+
+
 def test_saved_view_reads_the_saved_table(spark, tmp_out):
     catalog.create_database(spark, "kept", f"{tmp_out}/db")
     catalog.save_table(spark.range(3), "kept.numbers")
