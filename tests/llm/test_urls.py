@@ -1,3 +1,6 @@
+import random
+import re
+
 from filmflow.llm import urls
 from filmflow.llm.urls import Rule
 
@@ -41,3 +44,14 @@ def test_verdicts(spark):
 def test_overlapping_terms_are_all_found():
     automaton = urls.build_automaton({"a-b": 1, "b": 1, "b-c": 1})
     assert urls.terms_in("a-b-c", automaton) == {"a-b": 1, "b": 1, "b-c": 1}
+
+
+def test_terms_against_brute_force():
+    """Random addresses of terms, other words and signs hold the terms that a pattern finds one by one."""
+    rng = random.Random(8)
+    terms = {"bet": 1, "free-bet": 2, "free": 1, "win": 1, "a": 3, "bet.win": 1}
+    automaton = urls.build_automaton(terms)
+    for _ in range(3000):
+        url = "".join(rng.choices([*terms, "x", "1", "-", ".", "/", "_", "?", "\u00e9"], k=rng.randint(0, 9)))
+        expected = {t: w for t, w in terms.items() if re.search(rf"(?<![a-z0-9]){re.escape(t)}(?![a-z0-9])", url)}
+        assert urls.terms_in(url, automaton) == expected
