@@ -68,3 +68,28 @@ def test_recommendations_for_ids_beyond_32_bits(spark):
     movies = spark.createDataFrame([(big + m, f"Movie {m}") for m in range(12)], "movie_id long, movie_title string")
     recs = recommend.recommend(recommend.fit(ratings), ratings, movies, k=2).collect()
     assert len(recs) == 40 and not {(r.user_id, r.movie_id) for r in recs} & {r[:2] for r in rows}
+
+
+def test_recommendations_are_the_best_of_all_unseen_catalog_movies(spark, monkeypatch):
+    """By brute force over small blocks; few rows leave a task although many rated movies are not in the catalog."""
+    monkeypatch.setattr(recommend, "BLOCK_MOVIES", 60)
+    monkeypatch.setattr(recommend, "MOVIES_AT_ONCE", 16)
+    monkeypatch.setattr(recommend, "USERS_AT_ONCE", 7)
+    rows = [(u, m, 1 + (u * m) % 5, m) for u in range(30) for m in range(150) if (u * 7 + m) % 6 == 0 or u == 3]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rating_time long")
+    movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(0, 300, 2)], "movie_id long, movie_title string")
+    passed_on = []
+    top = recommend.top_k_per_group
+    monkeypatch.setattr(recommend, "top_k_per_group", lambda df, *rest: passed_on.append(df.count()) or top(df, *rest))
+    model = recommend.fit(ratings)
+    got = {(r.user_id, r["rank"]): (r.movie_id, r.score) for r in recommend.recommend(model, ratings, movies, k=4).collect()}
+
+    seen = {r[:2] for r in rows}
+    pairs = spark.createDataFrame([(u, m) for u in range(30) for m in range(0, 150, 2) if (u, m) not in seen], "user_id long, movie_id long")
+    scores = {}
+    for r in model.transform(pairs).collect():
+        scores.setdefault(r.user_id, []).append(r.prediction)
+    assert len(got) == 29 * 4 and passed_on[0] <= 29 * 4 * 3
+    assert not {(u, m) for (u, _), (m, _) in got.items()} & seen
+    for (user, rank), (_, score) in got.items():
+        assert abs(score - sorted(scores[user], reverse=True)[rank - 1]) < 1e-4
