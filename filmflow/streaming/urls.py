@@ -5,8 +5,8 @@ lines count under a null URL; heartbeat events (null ``value``) move the
 watermark but are never counted.  Per-second counts are Spark state, and each
 micro-batch turns the seconds that just closed into the windows they complete
 (``filmflow.streaming.windows``).  Only a few minutes of per-second counts are
-ever held, and the work follows the number of (window, URL) rows that hold
-requests.  A window is emitted once, after the watermark has passed its end.
+ever held, and the work follows the number of seconds in which a URL was
+requested.  A window is emitted once, after the watermark has passed its end.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from filmflow.functions import weblog
 from filmflow.streaming.sinks import AVAILABLE_NOW, BatchSink, drain, state_partitions
-from filmflow.streaming.windows import IncrementalWindows, closed_second_counts
+from filmflow.streaming.windows import BLOCK_SECONDS, IncrementalWindows, closed_second_counts, expanded, leading_runs
 
 TRENDING_SCHEMA = T.StructType(
     [
@@ -42,16 +42,28 @@ def read_trending(spark, output: str) -> DataFrame:
     return BatchSink(output).read(spark, TRENDING_SCHEMA).drop("_batch")
 
 
-COUNT_SCHEMA = T.StructType(
+# Counts are kept as runs of windows: a request lies in every window of five minutes.
+RUN_SCHEMA = T.StructType(
     [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
+        T.StructField("first_start", T.LongType()),
+        T.StructField("last_start", T.LongType()),
+        T.StructField("size_seconds", T.IntegerType()),
         T.StructField("url", T.StringType()),
         T.StructField("request_count", T.LongType()),
     ]
 )
 
 
+def window_counts(runs: DataFrame) -> DataFrame:
+    """One row for each window and URL."""
+    return expanded(runs).select(
+        F.timestamp_seconds("window_start").alias("window_start"),
+        F.timestamp_seconds(F.col("window_start") + F.col("size_seconds")).alias("window_end"),
+        "url",
+        "request_count",
+    )
+
+
 def start_windows_incremental(
     events: DataFrame,
     output: str,
@@ -71,7 +83,8 @@ def start_windows_incremental(
     """
     spark = events.sparkSession
     out = BatchSink(f"{output}")
-    windows = IncrementalWindows(f"{checkpoint}/window_state", size_seconds)
+    # In short blocks, the most requested URLs stand out from the start.
+    windows = IncrementalWindows(f"{checkpoint}/window_state", size_seconds, size_seconds if k else BLOCK_SECONDS)
     closed = closed_second_counts(
         events, weblog.line_url(F.col("value")), F.col("value").isNotNull(), time_col, delay
     )
@@ -80,19 +93,20 @@ def start_windows_incremental(
         if out.is_committed(batch.sparkSession, batch_id):
             return
         batch.persist()
+        done = None
         try:
             done = windows.completed(batch, batch_id)
             if done is None:
                 return
-            counts = done.select(
-                F.timestamp_seconds("window_start").alias("window_start"),
-                F.timestamp_seconds(F.col("window_start") + size_seconds).alias("window_end"),
-                F.col("key").alias("url"),
-                F.col("count").alias("request_count"),
+            done.persist()
+            runs = (leading_runs(done, k) if k else done).select(
+                "first_start", "last_start", F.lit(size_seconds).alias("size_seconds"), F.col("key").alias("url"), F.col("count").alias("request_count")
             )
-            out.write(top_urls(counts, k) if k else counts, batch_id)
+            out.write(top_urls(window_counts(runs), k) if k else runs, batch_id)
         finally:
             batch.unpersist()
+            if done is not None:
+                done.unpersist()
 
     with state_partitions(spark, state_partitions_n):
         return (
@@ -114,4 +128,4 @@ def run_sliding_counts_incremental(events: DataFrame, output: str, checkpoint: s
 
 
 def read_window_counts(spark, output: str) -> DataFrame:
-    return BatchSink(output).read(spark, COUNT_SCHEMA).drop("_batch")
+    return window_counts(BatchSink(output).read(spark, RUN_SCHEMA))

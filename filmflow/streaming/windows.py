@@ -9,9 +9,9 @@ the query.  Stage two runs per micro-batch on those closed seconds:
   exactly the windows completed since the previous batch.
 * A window's count per key is a step function of ``w``: each second ``s``
   with ``n`` events adds ``+n`` at ``w = s - size + 1`` and ``-n`` at
-  ``w = s + 1``.  Summing these change points per key and expanding only the
-  runs with a positive count produces one row per (window, key) that holds
-  events - the output - instead of ``size`` copies of every input second.
+  ``w = s + 1``.  Summing these change points per key gives runs of windows
+  with the same positive count - the output, to be expanded by its reader -
+  instead of ``size`` copies of every input second.
   The sums are taken within blocks of window starts, so that a key with
   requests in every second is spread over many tasks.
 * The only state carried between batches is the last ``size - 1`` seconds of
@@ -53,13 +53,13 @@ def closed_second_counts(events: DataFrame, key: F.Column, counted: F.Column, ti
     return per_second.select(F.unix_seconds(F.col("_s.start")).alias("second"), "key", "n")
 
 
-def window_runs(seconds: DataFrame, size: int, lo: int | None, hi: int) -> DataFrame:
-    """``window_start (epoch s), key, count`` for windows in ``[lo, hi]`` with a positive count.
+def window_runs(seconds: DataFrame, size: int, lo: int | None, hi: int, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """``first_start, last_start (epoch s), key, count, block``: windows in ``[lo, hi]`` with the same positive count.
 
-    Windows are worked out in blocks of ``BLOCK_SECONDS`` starts (at least ``size``), each from
+    Windows are worked out in blocks of ``block_seconds`` starts (at least ``size``), each from
     the seconds that reach into it alone, so no task orders more than one block of a busy key.
     """
-    block_size = max(BLOCK_SECONDS, size)
+    block_size = max(block_seconds, size)
     s, n = F.col("second"), F.col("n")
     first = F.greatest(s - (size - 1), F.lit(lo)) if lo is not None else s - (size - 1)
     last = F.least(s, F.lit(hi))
@@ -76,22 +76,46 @@ def window_runs(seconds: DataFrame, size: int, lo: int | None, hi: int) -> DataF
     # Of several changes at one start, only the last has a run of windows after it.
     runs = changes.select(
         "key",
+        "block",
         "w",
         F.sum("d").over(in_block.rangeBetween(Window.unboundedPreceding, 0)).alias("count"),
         F.lead("w").over(in_block).alias("next_w"),
     ).filter((F.col("count") > 0) & (F.col("next_w") > F.col("w")))
-    return runs.select(F.explode(F.sequence(F.col("w"), F.col("next_w") - 1)).alias("window_start"), "key", "count")
+    return runs.select(F.col("w").alias("first_start"), (F.col("next_w") - 1).alias("last_start"), "key", "count", "block")
+
+
+def expanded(runs: DataFrame) -> DataFrame:
+    """One row for each window of each run, with its ``window_start``."""
+    each = F.explode(F.sequence("first_start", "last_start")).alias("window_start")
+    return runs.select(each, *[c for c in runs.columns if c not in ("first_start", "last_start")])
+
+
+def leading_runs(runs: DataFrame, k: int) -> DataFrame:
+    """The runs that may be among the ``k`` largest counts of a window.
+
+    If ``k`` keys never fall below a count in a block of windows, a run with a smaller count
+    is not among the first ``k`` anywhere in that block.
+    """
+    covered = F.sum(F.col("last_start") - F.col("first_start") + 1)
+    held = runs.groupBy("block", "key").agg(F.min("count").alias("least"), covered.alias("covered"))
+    whole = runs.groupBy("block").agg((F.max("last_start") - F.min("first_start") + 1).alias("whole"))
+    steady = held.join(F.broadcast(whole), "block").filter(F.col("covered") == F.col("whole"))
+    bound = steady.withColumn("rank", F.row_number().over(Window.partitionBy("block").orderBy(F.col("least").desc()))).filter(F.col("rank") <= k)
+    bound = bound.groupBy("block").agg(F.min("least").alias("bound"), F.count(F.lit(1)).alias("keys")).filter(F.col("keys") == k)
+    found = runs.join(F.broadcast(bound.select("block", "bound")), "block", "left")
+    return found.filter(F.col("bound").isNull() | (F.col("count") >= F.col("bound"))).drop("bound")
 
 
 class IncrementalWindows:
     """Turns each micro-batch of closed seconds into the windows it completes."""
 
-    def __init__(self, state_path: str, size: int = 300):
+    def __init__(self, state_path: str, size: int = 300, block_seconds: int = BLOCK_SECONDS):
         self.state = BatchSink(state_path)
         self.size = size
+        self.block_seconds = block_seconds
 
     def completed(self, closed: DataFrame, batch_id: int) -> DataFrame | None:
-        """Windows completed by this batch (``window_start`` in epoch seconds, ``key``, ``count``)."""
+        """Windows completed by this batch, as runs of windows with the same count (see ``window_runs``)."""
         spark = closed.sparkSession
         prev_id = self.state.latest_committed_before(spark, batch_id)
         tail = (
@@ -122,5 +146,5 @@ class IncrementalWindows:
         lo = None if horizon_prev is None else horizon_prev - (self.size - 2)
         hi = horizon - (self.size - 1)
         if lo is not None and hi < lo:
-            return spark.createDataFrame([], "window_start long, key string, count long")
-        return window_runs(seconds, self.size, lo, hi)
+            return spark.createDataFrame([], "first_start long, last_start long, key string, count long, block long")
+        return window_runs(seconds, self.size, lo, hi, self.block_seconds)
