@@ -1,6 +1,6 @@
 """Approximate aggregates for tables too large to count exactly.
 
-All of them use Spark's own mergeable sketches (frequent items, HyperLogLog++ and
+All of them use Spark's own mergeable sketches (frequent items, HyperLogLog and
 Greenwald-Khanna quantiles), which are combined before the shuffle.
 """
 
@@ -30,7 +30,12 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
 
 
 def approx_distinct(column: str, rsd: float = 0.01) -> Column:
-    return F.approx_count_distinct(column, rsd)
+    """Estimated number of distinct values, off by about ``rsd``.
+
+    The sketch of a group of few values holds just those, so many small groups take little memory.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, min(max(registers, 4), 21)))
 
 
 def approx_quantiles(column: str, probabilities: list[float], accuracy: int = 10000) -> Column:

@@ -1,3 +1,4 @@
+import re
 import math
 
 import pytest
@@ -90,6 +91,15 @@ def test_approx_distinct_raters_bounds(spark, scale):
     assert within5 >= 0.99 * len(exact)
 
 
+def test_distinct_raters_of_small_movies_take_little_room(spark, capsys):
+    """A task holds the columns of a movie's state for every movie at once; full-size sketches have over a thousand."""
+    ratings = spark.createDataFrame([(u, m, 3) for m in range(50) for u in range(m + 1)], "user_id long, movie_id long, rating int")
+    found = logs.approx_distinct_raters_per_movie(ratings)
+    assert {r.movie_id: r.distinct_users for r in found.collect()} == {m: m + 1 for m in range(50)}
+    found.explain("formatted")
+    assert max(int(n) for n in re.findall(r"^Input \[(\d+)\]", capsys.readouterr().out, re.MULTILINE)) < 10
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_size_quantiles_bounds(spark, scale):
     base = data_dir(scale)
