@@ -1,9 +1,11 @@
-import re
 import math
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmflow import jobs
+from filmflow.functions import weblog
 from filmflow.plans import logs
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql, duckdb_rows
@@ -134,6 +136,11 @@ def test_a_gap_of_thirty_minutes_joins_and_one_second_more_parts(spark):
     assert got == [("10:00:00", "10:30:00", 4, 2), ("11:00:01", "11:00:01", 2, 1)]
 
 
+def test_each_pattern_runs_once_for_a_line(spark):
+    parsed = spark.createDataFrame([("junk",)], "value string").select(weblog.fields(F.col("value")).alias("f"))
+    assert parsed._jdf.queryExecution().analyzed().expressions().toString().count(weblog.STRICT_LOG) == 1
+
+
 def test_error_share_hours_ignore_session_time_zone(spark):
     base = data_dir("sf0.01")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")

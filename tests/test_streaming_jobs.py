@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from filmflow import schemas
 from filmflow.sources import fs
-from filmflow.streaming import ingest, relay, sinks, sources, status, urls
+from filmflow.streaming import ingest, relay, sinks, sources, status, urls, windows
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -208,3 +208,20 @@ def test_late_lines_are_reported(spark, tmp_out):
     assert run(50, 120, allow_late=True) == 1
     with pytest.raises(sinks.LateRowsError, match="1 rows"):
         run(60, 130)
+
+
+def test_a_request_is_not_written_once_for_every_window(spark, tmp_out):
+    spool = f"{tmp_out}/spool"
+    os.makedirs(spool)
+    _drop(spark, spool, [(_line(f"/{i}"), "f", T0 + dt.timedelta(seconds=i)) for i in range(20)])
+    sources.write_heartbeat(spark, spool, [T0 + dt.timedelta(seconds=s) for s in (1000, 1010)])
+    urls.run_sliding_counts_incremental(sources.read_events(spark, spool), f"{tmp_out}/out", f"{tmp_out}/ck", state_partitions_n=2)
+    assert urls.read_window_counts(spark, f"{tmp_out}/out").count() == 20 * 300
+    assert spark.read.parquet(f"{tmp_out}/out").count() <= 20 * 2
+
+
+def test_only_urls_that_may_lead_are_ranked(spark):
+    steady = [(0, 299, f"/{i}", 5 + i, 0) for i in range(3)]
+    rare = [(10, 20, "/tied", 6, 0), (30, 40, "/rare", 5, 0), (300, 310, "/alone", 1, 1)]
+    runs = spark.createDataFrame(steady + rare, "first_start long, last_start long, key string, count long, block long")
+    assert {r.key for r in windows.leading_runs(runs, 2).collect()} == {"/1", "/2", "/tied", "/alone"}
