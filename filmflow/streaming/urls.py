@@ -11,6 +11,8 @@ requested.  A window is emitted once, after the watermark has passed its end.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,10 @@ def read_trending(spark, output: str) -> DataFrame:
     return BatchSink(output).read(spark, TRENDING_SCHEMA).drop("_batch")
 
 
+# Runs that a task expands when counts are read: their times and URLs fit the dictionaries
+# of one Parquet file, which makes rows cheap to write.
+RUNS_PER_TASK = 25_000
+
 # Counts are kept as runs of windows: a request lies in every window of five minutes.
 RUN_SCHEMA = T.StructType(
     [
@@ -98,7 +104,8 @@ def start_windows_incremental(
             done = windows.completed(batch, batch_id)
             if done is None:
                 return
-            done.persist()
+            if k:  # ranking reads the runs several times
+                done.persist()
             runs = (leading_runs(done, k) if k else done).select(
                 "first_start", "last_start", F.lit(size_seconds).alias("size_seconds"), F.col("key").alias("url"), F.col("count").alias("request_count")
             )
@@ -128,4 +135,8 @@ def run_sliding_counts_incremental(events: DataFrame, output: str, checkpoint: s
 
 
 def read_window_counts(spark, output: str) -> DataFrame:
-    return window_counts(BatchSink(output).read(spark, RUN_SCHEMA))
+    """One row for each window and URL; each task has the windows of a short span of time."""
+    runs = BatchSink(output).read(spark, RUN_SCHEMA).drop("_batch")
+    tasks = max(1, math.ceil(runs.count() / RUNS_PER_TASK))
+    by_time = ["first_start", "url"]
+    return window_counts(runs.repartitionByRange(tasks, *by_time).sortWithinPartitions(*by_time))

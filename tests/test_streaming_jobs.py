@@ -225,3 +225,18 @@ def test_only_urls_that_may_lead_are_ranked(spark):
     rare = [(10, 20, "/tied", 6, 0), (30, 40, "/rare", 5, 0), (300, 310, "/alone", 1, 1)]
     runs = spark.createDataFrame(steady + rare, "first_start long, last_start long, key string, count long, block long")
     assert {r.key for r in windows.leading_runs(runs, 2).collect()} == {"/1", "/2", "/tied", "/alone"}
+
+
+def test_each_task_reads_the_counts_of_a_short_span(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(urls, "RUNS_PER_TASK", 10, raising=False)
+    spool = f"{tmp_out}/spool"
+    os.makedirs(spool)
+    _drop(spark, spool, [(_line(f"/{i}"), "f", T0 + dt.timedelta(seconds=100 * i)) for i in range(40)])
+    sources.write_heartbeat(spark, spool, [T0 + dt.timedelta(seconds=s) for s in (5000, 5010)])
+    urls.run_sliding_counts_incremental(sources.read_events(spark, spool), f"{tmp_out}/out", f"{tmp_out}/ck", state_partitions_n=2)
+    start = F.unix_seconds("window_start")
+    tasks = urls.read_window_counts(spark, f"{tmp_out}/out").groupBy(F.spark_partition_id()).agg(
+        F.count(F.lit(1)).alias("rows"), (F.max(start) - F.min(start)).alias("span")
+    ).collect()
+    assert sum(t.rows for t in tasks) == 40 * 300
+    assert max(t.span for t in tasks) < 2000
